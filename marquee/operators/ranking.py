@@ -22,6 +22,8 @@ def global_positions(df: DataFrame, order: list[Column], out: str = "position",
     numbered = (df.orderBy(*keys, *order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_mid", F.monotonically_increasing_id()))
+    from marquee.plans.store import work_root
+    work_root(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
     # One row per (Spark partition[, group]): small, bounded by the partition count times groups per partition.
     pkeys = ["_pid"] + ([partition] if partition else [])

@@ -22,12 +22,18 @@ _STAGES: dict[tuple[str, str], dict[str, str]] = {}
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared working folder named by the session's checkpoint setting."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared working folder named by the session's checkpoint setting.
+
+    When the session names none, a folder under the session's warehouse
+    location (shared table storage on a cluster) is used and also set as the
+    checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to shared storage")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_marquee_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
