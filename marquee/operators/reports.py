@@ -251,7 +251,7 @@ def correlation_matrix(cat: DataFrame, measures=CORRELATION_MEASURES) -> DataFra
     for i, a in enumerate(ms):
         for j, b in enumerate(ms):
             key = f"c_{min(i, j)}_{max(i, j)}"
-            val = F.least(F.greatest(F.col(key), F.lit(-1.0)), F.lit(1.0))
+            val = F.when(F.col(key).isNotNull(), F.least(F.greatest(F.col(key), F.lit(-1.0)), F.lit(1.0)))
             if i == j:
                 val = F.when(F.col(key).isNotNull(), F.lit(1.0))
             pairs.append(F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), val.alias("correlation")))

@@ -1,9 +1,11 @@
 """Headed CSV export and import that round-trips every value.
 
-Writing quotes every field (so outer white space, commas, quotes and line
-breaks survive), doubles embedded quotes, and keeps empty text distinct from
-NULL.  Reading declares the schema, allows quoted line breaks and fails fast
-on a malformed record instead of silently nulling it.
+Writing quotes every field that needs it (commas, quotes, line breaks),
+doubles embedded quotes, keeps outer white space, and writes NULL as an
+unquoted empty field but empty text as ``""``, so the two stay distinct.
+Reading declares the schema, allows quoted line breaks, reads only a truly
+empty field as NULL and fails fast on a malformed record instead of
+silently nulling it.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 WRITE_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
+    "quoteAll": "false",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -30,7 +32,8 @@ READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # An unquoted empty field is NULL; no text equals this marker, so a quoted "" stays empty text.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
