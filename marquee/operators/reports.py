@@ -411,6 +411,13 @@ def yearly_top_titles(cat: DataFrame, k: int = 3) -> DataFrame:
     return top.select("release_year", "rank", "title_id", "title", "content_type", "business_value_score")
 
 
+def genre_year_trends(cat: DataFrame) -> DataFrame:
+    """Titles and mean business value per (genre, release year), genres split as the SQL reports do."""
+    rows = sql_genres(cat).where(F.col("release_year").isNotNull())
+    return rows.groupBy("genre", "release_year").agg(
+        F.count(F.lit(1)).alias("titles"), F.avg("business_value_score").alias("mean_business_value"))
+
+
 def language_type_kpis(cat: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     return cat.groupBy("original_language", "content_type").agg(

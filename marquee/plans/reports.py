@@ -196,6 +196,11 @@ def yearly_top_titles(spark: SparkSession, base: str) -> DataFrame:
     return R.yearly_top_titles(catalog(spark, base))
 
 
+def genre_year_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Titles and mean business value per genre and release year, for trend views."""
+    return R.genre_year_trends(catalog(spark, base))
+
+
 def language_type_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Counts, mean scores and flag shares per language and type."""
     return R.language_type_kpis(catalog(spark, base))
