@@ -117,7 +117,7 @@ def fallback_business_value(spark: SparkSession, base: str) -> DataFrame:
         if lo is None:
             e = F.lit(None).cast("double")
         elif lo == hi:
-            e = F.when(x.isNotNull(), F.lit(50.0))
+            e = F.lit(50.0)
         else:
             e = F.lit(100.0) * (x - F.lit(lo)) / F.lit(hi - lo)
         normed.append(e)
