@@ -15,6 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _ensure_checkpoint_dir(spark) -> None:
+    from marquee.plans.store import work_root
+    work_root(spark)
+
+
 def global_positions(df: DataFrame, order: list[Column], out: str = "position",
                      partition: str | None = None) -> DataFrame:
     """Add ``out`` = 1-based position of each row in ``order`` (restarting per ``partition``)."""
@@ -22,8 +27,7 @@ def global_positions(df: DataFrame, order: list[Column], out: str = "position",
     numbered = (df.orderBy(*keys, *order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_mid", F.monotonically_increasing_id()))
-    from marquee.plans.store import work_root
-    work_root(df.sparkSession)
+    _ensure_checkpoint_dir(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
     # One row per (Spark partition[, group]): small, bounded by the partition count times groups per partition.
     pkeys = ["_pid"] + ([partition] if partition else [])

@@ -9,8 +9,8 @@ arrive out of order, so every step here is order-independent:
 * "first entry of a key" is the minimum of (page, position, request_id),
   computed as a grouped aggregate with map-side partial aggregation, so a hot
   key (a title present on every crawl) never lands whole in one task;
-* arrival rank (``ingest_seq``) is built from per-page counts and a running
-  offset over pages, not from a window over every row.
+* arrival rank (``ingest_seq``) comes from a range sort with per-partition
+  offsets, not from a window over every row.
 """
 
 from __future__ import annotations
@@ -70,20 +70,16 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best._row.*")
 
 
-def rank_by_page(df: DataFrame, partition: list[str], page: str = "page",
-                 position: str = "position", tie: str = "request_id",
-                 out: str = "ingest_seq") -> DataFrame:
-    """1-based rank by (page, position) within ``partition`` without a global sort.
+def rank_by_page(df: DataFrame, partition: str | None = None, page: str = "page",
+                 position: str = "position", tie: str = "request_id", out: str = "ingest_seq") -> DataFrame:
+    """1-based rank by (page, position) within ``partition``, without a global window.
 
-    Rows are counted per page, a running sum over the (much smaller) page
-    table gives each page its offset, and rows are numbered within their page.
+    Rows are range-sorted by Spark and numbered with per-partition offsets
+    (see :mod:`marquee.operators.ranking`), so no task holds a whole feed.
     """
-    per_page = df.groupBy(*partition, page, tie).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*partition).orderBy(page, tie).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_page.select(*partition, page, tie, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    joined = df.join(offsets, [*partition, page, tie], "inner")
-    w_in = Window.partitionBy(*partition, page, tie).orderBy(position)
-    return joined.withColumn(out, (F.col("_off") + F.row_number().over(w_in)).cast("bigint")).drop("_off")
+    from marquee.operators.ranking import global_positions
+    return global_positions(df, [F.col(page).asc(), F.col(position).asc(), F.col(tie).asc()], out,
+                            partition=partition)
 
 
 # ---------------------------------------------------------------------------
@@ -239,7 +235,7 @@ def ingest_listing_feed(pages: DataFrame, details: DataFrame, genre_lists: DataF
     if gmap is None:
         raise ValueError("genre lookup too large to inline")
     flat = flatten_listing(joined, gmap).where(~is_blank(F.col("title")))
-    ranked = rank_by_page(flat, ["content_type"])
+    ranked = rank_by_page(flat, "content_type")
     return ranked.select(*RAW_LISTING_COLUMNS)
 
 
@@ -285,7 +281,7 @@ def ingest_show_feed(show_pages: DataFrame) -> DataFrame:
     """Raw show table: one row per show id with a name, HTML stripped from summaries."""
     first = first_per_key(show_elements(show_pages), ["id"], ["page", "position", "request_id"])
     flat = flatten_show(first).where(~is_blank(F.col("title")))
-    return rank_by_page(flat.withColumn("_all", F.lit(1)), ["_all"]).select(*RAW_SHOW_COLUMNS)
+    return rank_by_page(flat).select(*RAW_SHOW_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
