@@ -72,16 +72,32 @@ def _assemble(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def fit_kmeans(df: DataFrame, cols: list[str], k: int, restarts: int = RESTARTS, seed: int = SEED) -> KMeansModel:
     """The lowest-cost k-means model of ``restarts`` k-means|| starts (fitted concurrently)."""
+    return fit_kmeans_many(df, cols, [k], restarts, seed)[k]
+
+
+def fit_kmeans_many(df: DataFrame, cols: list[str], ks, restarts: int = RESTARTS, seed: int = SEED,
+                    workers: int = 8) -> dict[int, KMeansModel]:
+    """For each k, the lowest-cost model of ``restarts`` seeds; all fits share one cached input.
+
+    The fits are independent Spark jobs, submitted from a small thread pool so
+    the cluster stays busy while each job's driver-side steps run.
+    """
     data = _assemble(df, cols).select("features").persist()
     try:
-        def fit(s):
-            return KMeans(k=k, seed=s, maxIter=KMEANS_MAX_ITER, tol=0.0, initMode="k-means||",
-                          featuresCol="features").fit(data)
-        with ThreadPoolExecutor(max_workers=min(restarts, 4)) as pool:
-            models = list(pool.map(fit, [seed + i for i in range(restarts)]))
+        def fit(job):
+            k, s = job
+            return k, KMeans(k=k, seed=s, maxIter=KMEANS_MAX_ITER, tol=0.0, initMode="k-means||",
+                             featuresCol="features").fit(data)
+        jobs = [(k, seed + i) for k in ks for i in range(restarts)]
+        with ThreadPoolExecutor(max_workers=min(len(jobs), workers)) as pool:
+            fitted = list(pool.map(fit, jobs))
     finally:
         data.unpersist()
-    return min(models, key=lambda m: m.summary.trainingCost)
+    best: dict[int, KMeansModel] = {}
+    for k, m in fitted:
+        if k not in best or m.summary.trainingCost < best[k].summary.trainingCost:
+            best[k] = m
+    return best
 
 
 def relabel_order(model: KMeansModel, axis: int) -> dict[int, int]:
