@@ -8,6 +8,8 @@ application through :mod:`marquee.plans.store`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,4 +161,49 @@ def catalog_columns(spark: SparkSession, base: str, *cols: str) -> DataFrame:
     return catalog(spark, base).select(*(cols or ["*"]))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
+
+
+# -- reference SQL ---------------------------------------------------------------------
+
+_SQL_DIR = os.path.dirname(os.path.abspath(__file__))
+
+
+def _sql_file(name: str) -> str:
+    with open(f"{_SQL_DIR}/{name}.sql", encoding="utf-8") as fh:
+        lines = [ln for ln in fh.read().splitlines() if not ln.startswith("--")]
+    return "\n".join(lines).strip()
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL over the landed tables (as views) that states the result of ``name``.
+
+    ``build_catalog`` is composed with the two raw-table statements; the
+    catalog-level counts read the composed catalog as ``titles``.
+    """
+    if name in ("ingest_listing_feed", "ingest_show_feed"):
+        return _sql_file(name)
+    catalog_sql = ("WITH raw_listing AS (" + _sql_file("ingest_listing_feed") + "), raw_show AS ("
+                   + _sql_file("ingest_show_feed") + "),\n" + _sql_file("build_catalog")[len("WITH"):])
+    if name == "build_catalog":
+        return catalog_sql
+    return f"WITH titles AS ({catalog_sql})\n{CATALOG_COUNT_SQL[name]}"
+
+
+# Counts over the catalog, stated in SQL as the reports compute them.
+CATALOG_COUNT_SQL = {
+    "releases_per_year": "SELECT release_year, COUNT(*) AS titles FROM titles WHERE release_year IS NOT NULL "
+                         "GROUP BY release_year",
+    "source_type_crosstab": "SELECT source, COUNT(*) FILTER (WHERE content_type = 'movie') AS movie, "
+                            "COUNT(*) FILTER (WHERE content_type = 'tv') AS tv FROM titles "
+                            "WHERE source IS NOT NULL GROUP BY source",
+    "catalog_health": "SELECT COUNT(*) AS titles, COUNT(DISTINCT content_type) AS content_types, "
+                      "COUNT(DISTINCT source) AS sources, MIN(release_year) AS first_year, "
+                      "MAX(release_year) AS last_year FROM titles",
+    "value_band_counts": "SELECT CASE WHEN business_value_score IS NULL THEN 'Unknown' "
+                         "WHEN business_value_score >= 75 THEN 'High commercial potential' "
+                         "WHEN business_value_score >= 55 THEN 'Medium-high potential' "
+                         "WHEN business_value_score >= 40 THEN 'Moderate potential' "
+                         "ELSE 'Lower potential' END AS band, COUNT(*) AS titles FROM titles GROUP BY band",
+}
+
+REFERENCE_SQL_QUERIES = ["ingest_listing_feed", "ingest_show_feed", "build_catalog", *CATALOG_COUNT_SQL]
