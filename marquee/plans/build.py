@@ -186,7 +186,25 @@ def reference_sql(name: str) -> str:
                    + _sql_file("ingest_show_feed") + "),\n" + _sql_file("build_catalog")[len("WITH"):])
     if name == "build_catalog":
         return catalog_sql
-    return f"WITH titles AS ({catalog_sql})\n{CATALOG_COUNT_SQL[name]}"
+    body = CATALOG_COUNT_SQL.get(name) or report_sql()[name]
+    if body.lstrip().upper().startswith("WITH"):
+        return f"WITH titles AS ({catalog_sql}),\n" + body.lstrip()[len("WITH"):]
+    return f"WITH titles AS ({catalog_sql})\n{body}"
+
+
+def report_sql() -> dict[str, str]:
+    """The report statements of ``report_queries.sql`` by query name."""
+    with open(f"{_SQL_DIR}/report_queries.sql", encoding="utf-8") as fh:
+        text = fh.read()
+    out: dict[str, list[str]] = {}
+    current = None
+    for line in text.splitlines():
+        if line.startswith("-- name: "):
+            current = line[len("-- name: "):].strip()
+            out[current] = []
+        elif current and not line.startswith("--"):
+            out[current].append(line)
+    return {k: "\n".join(v).strip() for k, v in out.items()}
 
 
 # Counts over the catalog, stated in SQL as the reports compute them.

@@ -19,6 +19,22 @@ KEYS = {
     "value_band_counts": ["band"],
 }
 
+# Reports whose SQL means may differ from Spark's in the last bits (summation order).
+REPORT_KEYS = {
+    "content_type_overview": ["content_type"],
+    "genre_potential": ["genre"],
+    "top_genres_by_volume": ["rank"],
+    "top_value_titles": ["rank"],
+    "yearly_top_titles": ["release_year", "rank"],
+    "top_categories": ["dimension", "rank"],
+    "overexposed_titles": ["rank"],
+    "engaging_low_value_titles": ["rank"],
+    "metric_histograms": ["metric", "bin"],
+    "kpi_summary": [],
+    "language_type_kpis": ["original_language", "content_type"],
+    "performance_label": ["title_id"],
+}
+
 JOBS = {
     "ingest_listing_feed": build.ingest_listing_feed,
     "ingest_show_feed": build.ingest_show_feed,
@@ -30,6 +46,12 @@ JOBS = {
 }
 
 
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1e-9 * max(1.0, abs(b))
+    return a == b
+
+
 def _norm(v):
     if hasattr(v, "tolist"):
         v = v.tolist()
@@ -69,3 +91,25 @@ def test_job_equals_reference_sql(spark, data_dir, folder, name):
     exp = _rows(ref_rows, cols, KEYS[name])
     assert len(got) == len(exp)
     assert got == exp
+
+
+def _views(base):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in glob.glob(os.path.join(base, "*.parquet")):
+        con.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM read_parquet('{f}')")
+    return con
+
+
+@pytest.mark.parametrize("name", list(REPORT_KEYS))
+def test_report_equals_reference_sql(spark, data_dir, name):
+    base = os.path.join(data_dir, "sf0.01")
+    ref = _views(base).execute(build.reference_sql(name))
+    cols = [d[0] for d in ref.description]
+    exp = _rows([dict(zip(cols, r)) for r in ref.fetchall()], cols, REPORT_KEYS[name])
+    mine = getattr(reports, name)(spark, base)
+    assert mine.columns == cols
+    got = _rows([r.asDict() for r in mine.collect()], cols, REPORT_KEYS[name])
+    assert len(got) == len(exp)
+    for g, e in zip(got, exp):
+        assert all(_close(a, b) for a, b in zip(g, e)), (g, e)
