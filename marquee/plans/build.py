@@ -186,6 +186,9 @@ def reference_sql(name: str) -> str:
                    + _sql_file("ingest_show_feed") + "),\n" + _sql_file("build_catalog")[len("WITH"):])
     if name == "build_catalog":
         return catalog_sql
+    if name in SOURCE_STAGE_SQL:
+        ctes = catalog_sql[:catalog_sql.rindex("\nSELECT ")]
+        return ctes + "\n" + SOURCE_STAGE_SQL[name]
     body = CATALOG_COUNT_SQL.get(name) or report_sql()[name]
     if body.lstrip().upper().startswith("WITH"):
         return f"WITH titles AS ({catalog_sql}),\n" + body.lstrip()[len("WITH"):]
@@ -207,6 +210,21 @@ def report_sql() -> dict[str, str]:
     return {k: "\n".join(v).strip() for k, v in out.items()}
 
 
+# Per-source stages read from the catalog statement's CTEs (lclean, sclean, scored).
+SOURCE_STAGE_SQL = {
+    "clean_listing_source": "SELECT * FROM lclean",
+    "clean_show_source": "SELECT * FROM sclean",
+    "score_sources": "SELECT title_id, source, title_age, is_recent, pn AS popularity_norm, vn AS vote_count_norm, "
+                     "an AS vote_average_norm, fr AS freshness_score, visibility_score, engagement_score, "
+                     "audience_reception_score, value0 AS business_value_score, marketing_segment, hidden_gem, "
+                     "tentpole_content FROM scored",
+    "cross_source_duplicates": "SELECT title_id, title, release_year, content_type, kept_title_id, cross_source FROM ("
+                               "SELECT *, first_value(title_id) OVER w AS kept_title_id, "
+                               "first_value(source) OVER w <> source AS cross_source, row_number() OVER w AS rn2_ "
+                               "FROM scored WINDOW w AS (PARTITION BY title, release_year, content_type ORDER BY "
+                               "CASE WHEN source = 'listing' THEN 0 ELSE 1 END, ingest_seq, title_id)) WHERE rn2_ > 1",
+}
+
 # Counts over the catalog, stated in SQL as the reports compute them.
 CATALOG_COUNT_SQL = {
     "releases_per_year": "SELECT release_year, COUNT(*) AS titles FROM titles WHERE release_year IS NOT NULL "
@@ -224,4 +242,5 @@ CATALOG_COUNT_SQL = {
                          "ELSE 'Lower potential' END AS band, COUNT(*) AS titles FROM titles GROUP BY band",
 }
 
-REFERENCE_SQL_QUERIES = ["ingest_listing_feed", "ingest_show_feed", "build_catalog", *CATALOG_COUNT_SQL]
+REFERENCE_SQL_QUERIES = ["ingest_listing_feed", "ingest_show_feed", "build_catalog", *SOURCE_STAGE_SQL,
+                         *CATALOG_COUNT_SQL]

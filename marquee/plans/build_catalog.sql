@@ -13,7 +13,12 @@ l0 AS (
         CASE WHEN regexp_replace(origin_country, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(origin_country, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS origin_country,
         CASE WHEN regexp_replace(status, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(status, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS status,
         CASE WHEN regexp_replace(imdb_id, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(imdb_id, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS imdb_id,
-        CASE WHEN regexp_replace(content_type, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(content_type, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS content_type)
+        CASE WHEN regexp_replace(content_type, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(content_type, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS content_type,
+        CASE WHEN regexp_replace(original_name, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(original_name, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS original_name,
+        CASE WHEN regexp_replace(homepage, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(homepage, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS homepage,
+        CASE WHEN regexp_replace(production_companies, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(production_companies, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS production_companies,
+        CASE WHEN regexp_replace(production_countries, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(production_countries, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS production_countries,
+        CASE WHEN regexp_replace(spoken_languages, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(spoken_languages, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS spoken_languages)
     FROM raw_listing
 ), l1 AS (
     SELECT * REPLACE (
@@ -35,7 +40,10 @@ s0 AS (
         CASE WHEN regexp_replace(origin_country, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(origin_country, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS origin_country,
         CASE WHEN regexp_replace(status, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(status, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS status,
         CASE WHEN regexp_replace(imdb_id, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(imdb_id, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS imdb_id,
-        CASE WHEN regexp_replace(content_type, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(content_type, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS content_type)
+        CASE WHEN regexp_replace(content_type, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(content_type, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS content_type,
+        CASE WHEN regexp_replace(network, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(network, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS network,
+        CASE WHEN regexp_replace(web_channel, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(web_channel, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS web_channel,
+        CASE WHEN regexp_replace(official_site, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') IN ('', 'nan', 'None', 'null', 'NaN') THEN NULL ELSE regexp_replace(official_site, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') END AS official_site)
     FROM raw_show
 ), s1 AS (
     SELECT * REPLACE (
@@ -46,7 +54,8 @@ s0 AS (
         coalesce(genre_names, 'Unknown') AS genre_names, coalesce(origin_country, 'Unknown') AS origin_country,
         coalesce(status, 'Unknown') AS status, coalesce(original_language, 'unknown') AS original_language,
         coalesce(overview, 'No overview available') AS overview,
-        coalesce(popularity, 0.0) AS popularity, coalesce(vote_count, 0) AS vote_count)
+        coalesce(popularity, 0.0) AS popularity, coalesce(vote_count, 0) AS vote_count,
+        coalesce(network, 'Unknown') AS network, coalesce(web_channel, 'Unknown') AS web_channel)
     FROM s0 WHERE title IS NOT NULL
 ), smed AS (SELECT quantile_cont(vote_average, 0.5) AS mv FROM s1),
 sclean AS (SELECT s1.* REPLACE (coalesce(vote_average, mv) AS vote_average) FROM s1, smed),

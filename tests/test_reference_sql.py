@@ -13,6 +13,10 @@ KEYS = {
     "ingest_listing_feed": ["content_type", "id"],
     "ingest_show_feed": ["id"],
     "build_catalog": ["title_id"],
+    "clean_listing_source": ["content_type", "id"],
+    "clean_show_source": ["id"],
+    "score_sources": ["title_id"],
+    "cross_source_duplicates": ["title_id"],
     "releases_per_year": ["release_year"],
     "source_type_crosstab": ["source"],
     "catalog_health": [],
@@ -39,6 +43,10 @@ JOBS = {
     "ingest_listing_feed": build.ingest_listing_feed,
     "ingest_show_feed": build.ingest_show_feed,
     "build_catalog": build.build_catalog,
+    "clean_listing_source": build.clean_listing_source,
+    "clean_show_source": build.clean_show_source,
+    "score_sources": build.score_sources,
+    "cross_source_duplicates": build.cross_source_duplicates,
     "releases_per_year": reports.releases_per_year,
     "source_type_crosstab": reports.source_type_crosstab,
     "catalog_health": reports.catalog_health,
