@@ -182,6 +182,8 @@ def reference_sql(name: str) -> str:
     """
     if name in ("ingest_listing_feed", "ingest_show_feed"):
         return _sql_file(name)
+    if name in feed_sql():
+        return feed_sql()[name]
     catalog_sql = ("WITH raw_listing AS (" + _sql_file("ingest_listing_feed") + "), raw_show AS ("
                    + _sql_file("ingest_show_feed") + "),\n" + _sql_file("build_catalog")[len("WITH"):])
     if name == "build_catalog":
@@ -190,24 +192,17 @@ def reference_sql(name: str) -> str:
         ctes = catalog_sql[:catalog_sql.rindex("\nSELECT ")]
         return ctes + "\n" + SOURCE_STAGE_SQL[name]
     body = CATALOG_COUNT_SQL.get(name) or report_sql()[name]
+    head = f"WITH titles AS ({catalog_sql})"
+    if "serving" in body and name != "serving_catalog":
+        head += f", serving AS ({report_sql()['serving_catalog']})"
     if body.lstrip().upper().startswith("WITH"):
-        return f"WITH titles AS ({catalog_sql}),\n" + body.lstrip()[len("WITH"):]
-    return f"WITH titles AS ({catalog_sql})\n{body}"
+        return head + ",\n" + body.lstrip()[len("WITH"):]
+    return f"{head}\n{body}"
 
 
 def report_sql() -> dict[str, str]:
     """The report statements of ``report_queries.sql`` by query name."""
-    with open(f"{_SQL_DIR}/report_queries.sql", encoding="utf-8") as fh:
-        text = fh.read()
-    out: dict[str, list[str]] = {}
-    current = None
-    for line in text.splitlines():
-        if line.startswith("-- name: "):
-            current = line[len("-- name: "):].strip()
-            out[current] = []
-        elif current and not line.startswith("--"):
-            out[current].append(line)
-    return {k: "\n".join(v).strip() for k, v in out.items()}
+    return _named_blocks("report_queries.sql")
 
 
 # Per-source stages read from the catalog statement's CTEs (lclean, sclean, scored).
@@ -244,3 +239,22 @@ CATALOG_COUNT_SQL = {
 
 REFERENCE_SQL_QUERIES = ["ingest_listing_feed", "ingest_show_feed", "build_catalog", *SOURCE_STAGE_SQL,
                          *CATALOG_COUNT_SQL]
+
+
+def feed_sql() -> dict[str, str]:
+    """The feed-level statements of ``feed_queries.sql`` by query name."""
+    return _named_blocks("feed_queries.sql")
+
+
+def _named_blocks(filename: str) -> dict[str, str]:
+    with open(f"{_SQL_DIR}/{filename}", encoding="utf-8") as fh:
+        text = fh.read()
+    out: dict[str, list[str]] = {}
+    current = None
+    for line in text.splitlines():
+        if line.startswith("-- name: "):
+            current = line[len("-- name: "):].strip()
+            out[current] = []
+        elif current and not line.startswith("--"):
+            out[current].append(line)
+    return {k: "\n".join(v).strip() for k, v in out.items()}

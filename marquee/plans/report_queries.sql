@@ -80,3 +80,37 @@ WITH m AS (SELECT quantile_cont(popularity, 0.5) AS mp FROM titles)
 SELECT title_id, CASE WHEN business_value_score > 70 THEN 'High Value Content' WHEN popularity > mp THEN 'High Visibility'
                       WHEN vote_average > 7 THEN 'Quality Niche' ELSE 'Low Performance' END AS cluster_label
 FROM titles, m
+-- name: serving_catalog
+WITH lex AS (
+    SELECT list({'topic': topic, 'kws': kws} ORDER BY topic_order, topic) AS topics FROM (
+        SELECT topic, min(topic_order) AS topic_order, list(DISTINCT lower(keyword)) AS kws FROM topic_lexicon
+        WHERE topic IS NOT NULL GROUP BY topic)),
+c AS (
+    SELECT title_id, title, genre_names, original_language,
+           regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(coalesce(overview, '')), '<[^>]+>', ' ', 'g'),
+               '[^a-z0-9áéíóúñü\s\pZ\x{85}]', ' ', 'g'), '[\s\pZ\x{85}]+', ' ', 'g'), '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') AS overview_clean
+    FROM titles),
+t AS (
+    SELECT c.*, list_transform(list_filter(lex.topics, lambda x: list_bool_or(list_transform(x.kws, lambda k: contains(c.overview_clean, k)))),
+                               lambda x: x.topic) AS found,
+           coalesce(list_filter(list_transform(string_split(c.genre_names, ','), lambda p: regexp_replace(p, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g')),
+                                lambda p: p <> ''), []) AS genre_list
+    FROM c, lex),
+d AS (SELECT *, CASE WHEN len(found) > 0 THEN found ELSE ['General / No clear topic'] END AS detected_topics FROM t)
+SELECT title_id, genre_list, overview_clean,
+       lower(regexp_replace(title, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g')) AS title_key, detected_topics,
+       array_to_string(detected_topics, ', ') AS detected_topics_text,
+       lower(coalesce(title, '') || ' ' || array_to_string(genre_list, ' ') || ' ' || overview_clean || ' '
+             || array_to_string(detected_topics, ', ') || ' ' || coalesce(original_language, '')) AS similarity_text
+FROM d
+-- name: tfidf_vocabulary
+WITH docs AS (SELECT title_id, similarity_text FROM serving),
+sw AS (SELECT list(word) AS words FROM stop_words),
+tok AS (SELECT title_id, list_filter(regexp_extract_all(coalesce(similarity_text, ''), '[\pL\pN_]{2,}'),
+                                     lambda w: NOT list_contains(sw.words, w)) AS t FROM docs, sw),
+terms AS (SELECT title_id, unnest(t || list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term FROM tok),
+tf AS (SELECT title_id, term, COUNT(*) AS tf FROM terms GROUP BY title_id, term),
+n AS (SELECT COUNT(*) AS n_docs FROM docs),
+counts AS (SELECT term, CAST(SUM(tf) AS BIGINT) AS corpus_count, CAST(COUNT(*) AS BIGINT) AS doc_freq FROM tf GROUP BY term)
+SELECT term, corpus_count, doc_freq, ln((1.0 + n_docs) / (1.0 + doc_freq)) + 1.0 AS idf
+FROM counts, n ORDER BY corpus_count DESC, term LIMIT 6000

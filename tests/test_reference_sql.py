@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from marquee.plans import build, reports
+from marquee.plans import build, reports, themes
 
 KEYS = {
     "ingest_listing_feed": ["content_type", "id"],
@@ -17,6 +17,9 @@ KEYS = {
     "clean_show_source": ["id"],
     "score_sources": ["title_id"],
     "cross_source_duplicates": ["title_id"],
+    "genre_dimension": ["genre_id"],
+    "normalize_language": ["raw_value"],
+    "feed_quarantine": ["feed", "request_id", "position"],
     "releases_per_year": ["release_year"],
     "source_type_crosstab": ["source"],
     "catalog_health": [],
@@ -37,8 +40,11 @@ REPORT_KEYS = {
     "kpi_summary": [],
     "language_type_kpis": ["original_language", "content_type"],
     "performance_label": ["title_id"],
+    "serving_catalog": ["title_id"],
 }
 
+OTHER_JOBS = {"tfidf_vocabulary": ("term", "similarity")}
+
 JOBS = {
     "ingest_listing_feed": build.ingest_listing_feed,
     "ingest_show_feed": build.ingest_show_feed,
@@ -47,6 +53,9 @@ JOBS = {
     "clean_show_source": build.clean_show_source,
     "score_sources": build.score_sources,
     "cross_source_duplicates": build.cross_source_duplicates,
+    "genre_dimension": build.genre_dimension,
+    "normalize_language": build.normalize_language,
+    "feed_quarantine": build.feed_quarantine,
     "releases_per_year": reports.releases_per_year,
     "source_type_crosstab": reports.source_type_crosstab,
     "catalog_health": reports.catalog_health,
@@ -115,9 +124,24 @@ def test_report_equals_reference_sql(spark, data_dir, name):
     ref = _views(base).execute(build.reference_sql(name))
     cols = [d[0] for d in ref.description]
     exp = _rows([dict(zip(cols, r)) for r in ref.fetchall()], cols, REPORT_KEYS[name])
-    mine = getattr(reports, name)(spark, base)
+    mine = getattr(reports, name, None) or getattr(themes, name)
+    mine = mine(spark, base)
     assert mine.columns == cols
     got = _rows([r.asDict() for r in mine.collect()], cols, REPORT_KEYS[name])
     assert len(got) == len(exp)
     for g, e in zip(got, exp):
         assert all(_close(a, b) for a, b in zip(g, e)), (g, e)
+
+
+def test_vocabulary_equals_reference_sql(spark, data_dir):
+    from marquee.plans import similarity
+    base = os.path.join(data_dir, "sf0.01")
+    ref = _views(base).execute(build.reference_sql("tfidf_vocabulary"))
+    cols = [d[0] for d in ref.description]
+    exp = _rows([dict(zip(cols, r)) for r in ref.fetchall()], cols, ["term"])
+    mine = similarity.tfidf_vocabulary(spark, base)
+    assert mine.columns == cols
+    got = _rows([r.asDict() for r in mine.collect()], cols, ["term"])
+    assert len(got) == len(exp)
+    for g, e in zip(got, exp):
+        assert all(_close(a, b) for a, b in zip(g, e)), (g, e)
