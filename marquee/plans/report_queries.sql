@@ -114,3 +114,41 @@ n AS (SELECT COUNT(*) AS n_docs FROM docs),
 counts AS (SELECT term, CAST(SUM(tf) AS BIGINT) AS corpus_count, CAST(COUNT(*) AS BIGINT) AS doc_freq FROM tf GROUP BY term)
 SELECT term, corpus_count, doc_freq, ln((1.0 + n_docs) / (1.0 + doc_freq)) + 1.0 AS idf
 FROM counts, n ORDER BY corpus_count DESC, term LIMIT 6000
+-- name: topic_frequency
+SELECT CAST(row_number() OVER (ORDER BY titles DESC, topic) AS INTEGER) AS rank, topic, titles FROM (
+    SELECT topic, COUNT(*) AS titles FROM (SELECT unnest(detected_topics) AS topic FROM serving) GROUP BY topic)
+QUALIFY rank <= 10
+-- name: title_snapshot
+WITH s AS (SELECT t.*, v.detected_topics_text FROM titles t JOIN serving v USING (title_id)),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY title ORDER BY business_value_score DESC NULLS LAST, title_id) AS rn_
+                        FROM s) WHERE rn_ = 1)
+SELECT r.request_id, b.title_id, b.content_type, b.release_year, b.original_language,
+       CASE WHEN length(b.overview) > 350 THEN substring(b.overview, 1, 350) || '...' ELSE b.overview END AS overview_short,
+       b.visibility_score, b.engagement_score, b.business_value_score, b.detected_topics_text AS themes
+FROM title_requests r JOIN best b ON b.title = r.title
+-- name: search_titles
+WITH r AS (SELECT request_id, lower(regexp_replace(title, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g')) AS q FROM title_requests)
+SELECT r.request_id, t.title_id, t.title FROM r JOIN titles t ON contains(lower(t.title), r.q)
+WHERE r.q IS NOT NULL AND r.q <> ''
+-- name: title_rank
+WITH m AS (SELECT 'popularity' AS metric, title_id, title, popularity AS v FROM titles
+           UNION ALL SELECT 'vote_average', title_id, title, vote_average FROM titles
+           UNION ALL SELECT 'business_value_score', title_id, title, business_value_score FROM titles),
+r AS (SELECT metric, title, row_number() OVER (PARTITION BY metric ORDER BY v DESC, title_id) AS rk FROM m WHERE v IS NOT NULL),
+tot AS (SELECT metric, COUNT(*) AS total FROM m WHERE v IS NOT NULL GROUP BY metric),
+best AS (SELECT metric, title, min(rk) AS rk FROM r GROUP BY metric, title)
+SELECT q.request_id, tot.metric, CAST(b.rk AS BIGINT) AS rank, CAST(tot.total AS BIGINT) AS total
+FROM title_requests q CROSS JOIN tot LEFT JOIN best b ON b.metric = tot.metric AND b.title = q.title
+-- name: facet_values
+WITH j AS (SELECT t.title_id, t.content_type, t.source, t.original_language, t.title, t.origin_country, s.genre_list,
+                  s.detected_topics FROM titles t JOIN serving s USING (title_id)),
+v AS (SELECT 'content_type' AS facet, content_type AS value FROM j
+      UNION ALL SELECT 'source', source FROM j
+      UNION ALL SELECT 'original_language', original_language FROM j
+      UNION ALL SELECT 'title', title FROM j
+      UNION ALL SELECT 'origin_country', origin_country FROM j
+      UNION ALL SELECT 'genre', unnest(genre_list) FROM j
+      UNION ALL SELECT 'topic', unnest(detected_topics) FROM j),
+d AS (SELECT DISTINCT facet, value FROM v
+      WHERE value IS NOT NULL AND regexp_replace(value, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') <> '')
+SELECT facet, CAST(row_number() OVER (PARTITION BY facet ORDER BY value) AS INTEGER) AS position, value FROM d

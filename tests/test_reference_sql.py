@@ -41,6 +41,11 @@ REPORT_KEYS = {
     "language_type_kpis": ["original_language", "content_type"],
     "performance_label": ["title_id"],
     "serving_catalog": ["title_id"],
+    "topic_frequency": ["rank"],
+    "title_snapshot": ["request_id"],
+    "search_titles": ["request_id", "title_id"],
+    "title_rank": ["request_id", "metric"],
+    "facet_values": ["facet", "position"],
 }
 
 OTHER_JOBS = {"tfidf_vocabulary": ("term", "similarity")}
