@@ -152,3 +152,31 @@ v AS (SELECT 'content_type' AS facet, content_type AS value FROM j
 d AS (SELECT DISTINCT facet, value FROM v
       WHERE value IS NOT NULL AND regexp_replace(value, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') <> '')
 SELECT facet, CAST(row_number() OVER (PARTITION BY facet ORDER BY value) AS INTEGER) AS position, value FROM d
+-- name: similar_titles
+WITH docs AS (SELECT title_id, similarity_text FROM serving),
+sw AS (SELECT list(word) AS words FROM stop_words),
+tok AS (SELECT title_id, list_filter(regexp_extract_all(coalesce(similarity_text, ''), '[\pL\pN_]{2,}'),
+                                     lambda w: NOT list_contains(sw.words, w)) AS t FROM docs, sw),
+terms AS (SELECT title_id, unnest(t || list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term FROM tok),
+tf AS (SELECT title_id, term, COUNT(*) AS tf FROM terms GROUP BY title_id, term),
+n AS (SELECT COUNT(*) AS n_docs FROM docs),
+counts AS (SELECT term, SUM(tf) AS corpus_count, COUNT(*) AS doc_freq FROM tf GROUP BY term),
+vocab AS (SELECT term, ln((1.0 + n_docs) / (1.0 + doc_freq)) + 1.0 AS idf FROM counts, n
+          ORDER BY corpus_count DESC, term LIMIT 6000),
+raw AS (SELECT tf.title_id, tf.term, tf.tf * vocab.idf AS r FROM tf JOIN vocab USING (term)),
+norms AS (SELECT title_id, sqrt(sum(r * r)) AS nrm FROM raw GROUP BY title_id),
+vec AS (SELECT title_id, term, r / nrm AS weight FROM raw JOIN norms USING (title_id)),
+best AS (SELECT * FROM (SELECT title, title_id, row_number() OVER (PARTITION BY title ORDER BY business_value_score DESC NULLS LAST, title_id) AS rn_
+                        FROM titles) WHERE rn_ = 1),
+seeds AS (SELECT r.request_id, b.title_id AS seed_title_id FROM title_requests r JOIN best b ON b.title = r.title),
+dots AS (SELECT s.request_id, v2.title_id, sum(v1.weight * v2.weight) AS sim
+         FROM seeds s JOIN vec v1 ON v1.title_id = s.seed_title_id JOIN vec v2 ON v2.term = v1.term
+         GROUP BY s.request_id, v2.title_id),
+cand AS (SELECT s.request_id, s.seed_title_id, t.title_id, coalesce(round(d.sim, 12), 0.0) AS sim,
+                t.business_value_score, t.vote_average, t.popularity
+         FROM seeds s CROSS JOIN titles t LEFT JOIN dots d ON d.request_id = s.request_id AND d.title_id = t.title_id
+         WHERE t.title_id <> s.seed_title_id)
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY sim DESC, business_value_score DESC NULLS LAST,
+                                           vote_average DESC NULLS LAST, popularity DESC NULLS LAST, title_id) AS INTEGER) AS rank,
+       seed_title_id, title_id, sim AS similarity_score
+FROM cand QUALIFY rank <= 10

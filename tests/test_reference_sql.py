@@ -46,6 +46,7 @@ REPORT_KEYS = {
     "search_titles": ["request_id", "title_id"],
     "title_rank": ["request_id", "metric"],
     "facet_values": ["facet", "position"],
+    "similar_titles": ["request_id", "rank"],
 }
 
 OTHER_JOBS = {"tfidf_vocabulary": ("term", "similarity")}
@@ -129,7 +130,8 @@ def test_report_equals_reference_sql(spark, data_dir, name):
     ref = _views(base).execute(build.reference_sql(name))
     cols = [d[0] for d in ref.description]
     exp = _rows([dict(zip(cols, r)) for r in ref.fetchall()], cols, REPORT_KEYS[name])
-    mine = getattr(reports, name, None) or getattr(themes, name)
+    from marquee.plans import similarity
+    mine = getattr(reports, name, None) or getattr(themes, name, None) or getattr(similarity, name)
     mine = mine(spark, base)
     assert mine.columns == cols
     got = _rows([r.asDict() for r in mine.collect()], cols, REPORT_KEYS[name])
