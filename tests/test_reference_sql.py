@@ -47,6 +47,8 @@ REPORT_KEYS = {
     "title_rank": ["request_id", "metric"],
     "facet_values": ["facet", "position"],
     "similar_titles": ["request_id", "rank"],
+    "synopsis_comparables": ["query_id", "rank"],
+    "overview_comparables": ["query_id", "rank"],
 }
 
 OTHER_JOBS = {"tfidf_vocabulary": ("term", "similarity")}
@@ -152,3 +154,14 @@ def test_vocabulary_equals_reference_sql(spark, data_dir):
     assert len(got) == len(exp)
     for g, e in zip(got, exp):
         assert all(_close(a, b) for a, b in zip(g, e)), (g, e)
+
+
+def test_estimate_equals_reference_sql(spark, data_dir):
+    from marquee.plans import similarity
+    base = os.path.join(data_dir, "sf0.01")
+    ref = _views(base).execute(build.reference_sql("estimate_value")).fetchall()
+    exp = {r[0]: r[1] for r in ref}
+    got = {r["query_id"]: r["estimated_business_value"] for r in similarity.estimate_value(spark, base).collect()}
+    assert set(got) == set(exp)
+    for q, v in exp.items():
+        assert (v is None and got[q] is None) or abs(got[q] - v) <= 0.0100001
