@@ -325,3 +325,97 @@ SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(0.
        title_id, text_similarity, CAST(topic_similarity AS DOUBLE) AS topic_similarity,
        round(0.8 * text_similarity + 0.2 * topic_similarity, 12) AS similarity_score, business_value_score
 FROM cand QUALIFY rank <= 3
+-- name: top_hidden_gems
+SELECT CAST(row_number() OVER (ORDER BY engagement_score DESC NULLS LAST, audience_reception_score DESC NULLS LAST, title_id) AS INTEGER) AS rank,
+       title_id, title, content_type, release_year, genre_names, visibility_score, engagement_score, audience_reception_score,
+       business_value_score, marketing_segment
+FROM titles WHERE hidden_gem = 1 QUALIFY rank <= 20
+-- name: top_tentpoles
+SELECT CAST(row_number() OVER (ORDER BY visibility_score DESC NULLS LAST, business_value_score DESC NULLS LAST, title_id) AS INTEGER) AS rank,
+       title_id, title, content_type, release_year, genre_names, popularity, vote_count, visibility_score, engagement_score,
+       business_value_score
+FROM titles WHERE tentpole_content = 1 QUALIFY rank <= 20
+-- name: segment_performance
+SELECT marketing_segment, COUNT(*) AS total_titles, ROUND(AVG(visibility_score), 2) AS avg_visibility,
+       ROUND(AVG(engagement_score), 2) AS avg_engagement, ROUND(AVG(audience_reception_score), 2) AS avg_reception,
+       ROUND(AVG(business_value_score), 2) AS avg_business_value
+FROM titles WHERE marketing_segment IS NOT NULL GROUP BY marketing_segment
+-- name: category_counts
+SELECT dimension, value, COUNT(*) AS titles FROM (
+    SELECT 'content_type' AS dimension, content_type AS value FROM titles
+    UNION ALL SELECT 'marketing_segment', marketing_segment FROM titles
+    UNION ALL SELECT 'hidden_gem', CAST(hidden_gem AS VARCHAR) FROM titles
+    UNION ALL SELECT 'tentpole_content', CAST(tentpole_content AS VARCHAR) FROM titles)
+GROUP BY dimension, value
+-- name: top_languages_by_metric
+WITH m AS (SELECT original_language, AVG(visibility_score) AS visibility_score, AVG(business_value_score) AS business_value_score
+           FROM titles WHERE original_language IS NOT NULL GROUP BY original_language),
+l AS (SELECT 'visibility_score' AS metric, original_language, visibility_score AS mean_value FROM m
+      UNION ALL SELECT 'business_value_score', original_language, business_value_score FROM m)
+SELECT metric, CAST(row_number() OVER (PARTITION BY metric ORDER BY mean_value DESC, original_language) AS INTEGER) AS rank,
+       original_language, mean_value
+FROM l WHERE mean_value IS NOT NULL QUALIFY rank <= 10
+-- name: annual_value_by_type
+SELECT release_year, AVG(business_value_score) FILTER (WHERE content_type = 'movie') AS movie,
+       AVG(business_value_score) FILTER (WHERE content_type = 'tv') AS tv
+FROM titles WHERE release_year IS NOT NULL GROUP BY release_year
+-- name: recent_vs_older
+SELECT CASE WHEN is_recent = 1 THEN 'Recent' ELSE 'Older' END AS period, COUNT(*) AS titles,
+       AVG(business_value_score) AS mean_business_value
+FROM titles GROUP BY period
+-- name: top_flagged
+SELECT * FROM (
+    SELECT 'hidden_gem' AS list, CAST(row_number() OVER (ORDER BY audience_reception_score DESC NULLS LAST, title_id) AS INTEGER) AS rank,
+           title_id, title, audience_reception_score AS score FROM titles WHERE hidden_gem = 1 QUALIFY rank <= 10)
+UNION ALL SELECT * FROM (
+    SELECT 'tentpole', CAST(row_number() OVER (ORDER BY business_value_score DESC NULLS LAST, title_id) AS INTEGER) AS rank,
+           title_id, title, business_value_score FROM titles WHERE tentpole_content = 1 QUALIFY rank <= 10)
+-- name: leaderboard
+SELECT CAST(row_number() OVER (ORDER BY business_value_score DESC NULLS LAST, visibility_score DESC NULLS LAST,
+                                vote_average DESC NULLS LAST, title_id) AS INTEGER) AS rank,
+       title_id, title, content_type, genre_names, release_year, popularity, vote_average, visibility_score, engagement_score,
+       business_value_score, marketing_segment
+FROM titles QUALIFY rank <= 25
+-- name: underexposed_titles
+WITH m AS (SELECT quantile_cont(visibility_score, 0.5) AS vm, quantile_cont(engagement_score, 0.5) AS em FROM titles)
+SELECT CAST(row_number() OVER (ORDER BY engagement_score DESC, title_id) AS INTEGER) AS rank, title_id, title,
+       visibility_score, engagement_score
+FROM titles, m WHERE visibility_score < vm AND engagement_score >= em QUALIFY rank <= 10
+-- name: top_gems_per_genre
+WITH g AS (SELECT DISTINCT trim(unnest(string_split(genre_names, ','))) AS genre, title_id, title, engagement_score,
+                  audience_reception_score
+           FROM titles WHERE hidden_gem = 1 AND genre_names IS NOT NULL AND genre_names <> '')
+SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY engagement_score DESC NULLS LAST,
+                                      audience_reception_score DESC NULLS LAST, title_id) AS INTEGER) AS rank,
+       title_id, title, engagement_score, audience_reception_score
+FROM g QUALIFY rank <= 5
+-- name: genre_segment_matrix
+SELECT genre, marketing_segment, COUNT(*) AS titles, AVG(business_value_score) AS mean_business_value FROM (
+    SELECT trim(unnest(string_split(genre_names, ','))) AS genre, marketing_segment, business_value_score FROM titles
+    WHERE genre_names IS NOT NULL AND genre_names <> '')
+WHERE marketing_segment IS NOT NULL GROUP BY genre, marketing_segment
+-- name: browse_catalog
+SELECT CAST(row_number() OVER (ORDER BY business_value_score DESC NULLS LAST, title_id) AS INTEGER) AS rank,
+       title_id, title, content_type, genre_names, release_year, original_language, source, popularity, vote_average, vote_count,
+       visibility_score, engagement_score, audience_reception_score, business_value_score, marketing_segment, overview
+FROM titles QUALIFY rank <= 200
+-- name: filter_catalog
+SELECT title_id, title, content_type, original_language, release_year FROM titles
+WHERE content_type = 'tv' AND original_language IN ('English', 'Korean') AND release_year BETWEEN 2010 AND 2026
+-- name: fallback_business_value
+WITH s AS (SELECT min(popularity) p0, max(popularity) p1, min(vote_average) a0, max(vote_average) a1,
+                  min(CAST(vote_count AS DOUBLE)) c0, max(CAST(vote_count AS DOUBLE)) c1, min(visibility_score) v0,
+                  max(visibility_score) v1, min(engagement_score) e0, max(engagement_score) e1,
+                  min(audience_reception_score) r0, max(audience_reception_score) r1 FROM titles),
+n AS (SELECT title_id,
+        CASE WHEN p0 IS NULL THEN NULL WHEN p0 = p1 THEN 50.0 ELSE 100.0 * (popularity - p0) / (p1 - p0) END AS p,
+        CASE WHEN a0 IS NULL THEN NULL WHEN a0 = a1 THEN 50.0 ELSE 100.0 * (vote_average - a0) / (a1 - a0) END AS a,
+        CASE WHEN c0 IS NULL THEN NULL WHEN c0 = c1 THEN 50.0 ELSE 100.0 * (CAST(vote_count AS DOUBLE) - c0) / (c1 - c0) END AS c,
+        CASE WHEN v0 IS NULL THEN NULL WHEN v0 = v1 THEN 50.0 ELSE 100.0 * (visibility_score - v0) / (v1 - v0) END AS v,
+        CASE WHEN e0 IS NULL THEN NULL WHEN e0 = e1 THEN 50.0 ELSE 100.0 * (engagement_score - e0) / (e1 - e0) END AS e,
+        CASE WHEN r0 IS NULL THEN NULL WHEN r0 = r1 THEN 50.0 ELSE 100.0 * (audience_reception_score - r0) / (r1 - r0) END AS r
+      FROM titles, s),
+m AS (SELECT *, list_avg(list_filter([p, a, c, v, e, r], lambda x: x IS NOT NULL)) AS mu FROM n)
+SELECT title_id, CASE WHEN mu IS NULL THEN NULL ELSE round_even(0.25 * coalesce(p, mu) + 0.20 * coalesce(a, mu) + 0.15 * coalesce(c, mu)
+       + 0.15 * coalesce(v, mu) + 0.10 * coalesce(e, mu) + 0.15 * coalesce(r, mu), 2) END AS fallback_business_value
+FROM m

@@ -49,6 +49,21 @@ REPORT_KEYS = {
     "similar_titles": ["request_id", "rank"],
     "synopsis_comparables": ["query_id", "rank"],
     "overview_comparables": ["query_id", "rank"],
+    "top_hidden_gems": ["rank"],
+    "top_tentpoles": ["rank"],
+    "segment_performance": ["marketing_segment"],
+    "category_counts": ["dimension", "value"],
+    "top_languages_by_metric": ["metric", "rank"],
+    "annual_value_by_type": ["release_year"],
+    "recent_vs_older": ["period"],
+    "top_flagged": ["list", "rank"],
+    "leaderboard": ["rank"],
+    "underexposed_titles": ["rank"],
+    "top_gems_per_genre": ["genre", "rank"],
+    "genre_segment_matrix": ["genre", "marketing_segment"],
+    "browse_catalog": ["rank"],
+    "filter_catalog": ["title_id"],
+    "fallback_business_value": ["title_id"],
 }
 
 OTHER_JOBS = {"tfidf_vocabulary": ("term", "similarity")}
