@@ -419,3 +419,66 @@ m AS (SELECT *, list_avg(list_filter([p, a, c, v, e, r], lambda x: x IS NOT NULL
 SELECT title_id, CASE WHEN mu IS NULL THEN NULL ELSE round_even(0.25 * coalesce(p, mu) + 0.20 * coalesce(a, mu) + 0.15 * coalesce(c, mu)
        + 0.15 * coalesce(v, mu) + 0.10 * coalesce(e, mu) + 0.15 * coalesce(r, mu), 2) END AS fallback_business_value
 FROM m
+-- name: top_by_metric
+WITH l AS (SELECT 'popularity' AS metric, title_id, title, CAST(popularity AS DOUBLE) AS value FROM titles
+           UNION ALL SELECT 'visibility_score', title_id, title, visibility_score FROM titles
+           UNION ALL SELECT 'engagement_score', title_id, title, engagement_score FROM titles
+           UNION ALL SELECT 'audience_reception_score', title_id, title, audience_reception_score FROM titles
+           UNION ALL SELECT 'business_value_score', title_id, title, business_value_score FROM titles)
+SELECT metric, CAST(row_number() OVER (PARTITION BY metric ORDER BY value DESC, title_id) AS INTEGER) AS rank, title_id, title, value
+FROM l WHERE value IS NOT NULL AND title IS NOT NULL QUALIFY rank <= 10
+-- name: top_genres_by_metric
+WITH g AS (SELECT unnest(string_split(coalesce(genre_names, 'Unknown'), ', ')) AS genre, visibility_score, engagement_score,
+                  business_value_score, audience_reception_score FROM titles),
+m AS (SELECT genre, AVG(visibility_score) AS v, AVG(engagement_score) AS e, AVG(business_value_score) AS b,
+             AVG(audience_reception_score) AS r FROM g GROUP BY genre),
+l AS (SELECT 'visibility_score' AS metric, genre, v AS mean_value FROM m UNION ALL SELECT 'engagement_score', genre, e FROM m
+      UNION ALL SELECT 'business_value_score', genre, b FROM m UNION ALL SELECT 'audience_reception_score', genre, r FROM m)
+SELECT metric, CAST(row_number() OVER (PARTITION BY metric ORDER BY mean_value DESC, genre) AS INTEGER) AS rank, genre, mean_value
+FROM l WHERE mean_value IS NOT NULL QUALIFY rank <= 10
+-- name: movie_vs_tv
+SELECT content_type, COUNT(*) AS titles, AVG(popularity) AS mean_popularity, AVG(engagement_score) AS mean_engagement,
+       AVG(business_value_score) AS mean_business_value
+FROM titles WHERE content_type IS NOT NULL GROUP BY content_type
+-- name: annual_trends
+SELECT release_year, COUNT(*) AS titles, AVG(visibility_score) AS mean_visibility, AVG(engagement_score) AS mean_engagement,
+       AVG(business_value_score) AS mean_business_value
+FROM titles WHERE release_year IS NOT NULL GROUP BY release_year
+-- name: value_by_source
+SELECT source, COUNT(*) AS titles, AVG(business_value_score) AS mean_business_value FROM titles WHERE source IS NOT NULL GROUP BY source
+-- name: genre_year_trends
+SELECT genre, release_year, COUNT(*) AS titles, AVG(business_value_score) AS mean_business_value FROM (
+    SELECT trim(unnest(string_split(genre_names, ','))) AS genre, release_year, business_value_score FROM titles
+    WHERE genre_names IS NOT NULL AND genre_names <> '')
+WHERE release_year IS NOT NULL GROUP BY genre, release_year
+-- name: label_score_summary
+WITH m AS (SELECT quantile_cont(popularity, 0.5) AS mp FROM titles),
+l AS (SELECT t.*, CASE WHEN business_value_score > 70 THEN 'High Value Content' WHEN popularity > mp THEN 'High Visibility'
+                       WHEN vote_average > 7 THEN 'Quality Niche' ELSE 'Low Performance' END AS cluster_label FROM titles t, m)
+SELECT cluster_label, COUNT(*) AS titles, AVG(business_value_score) AS mean_business_value, AVG(visibility_score) AS mean_visibility,
+       AVG(engagement_score) AS mean_engagement
+FROM l GROUP BY cluster_label
+-- name: filter_by_topics
+SELECT 'any' AS mode, title_id FROM serving WHERE list_has_any(detected_topics, ['crime', 'technology'])
+UNION ALL SELECT 'all', title_id FROM serving WHERE list_has_all(detected_topics, ['crime', 'technology'])
+-- name: correlation_matrix
+WITH v AS (SELECT CAST(popularity AS DOUBLE) AS popularity, vote_average, CAST(vote_count AS DOUBLE) AS vote_count, visibility_score,
+                  engagement_score, audience_reception_score, business_value_score, CAST(release_year AS DOUBLE) AS release_year
+           FROM titles),
+l AS (SELECT unnest(['popularity', 'vote_average', 'vote_count', 'visibility_score', 'engagement_score',
+                     'audience_reception_score', 'business_value_score', 'release_year']) AS m),
+p AS (SELECT a.m AS measure_a, b.m AS measure_b FROM l a, l b),
+x AS (SELECT p.measure_a, p.measure_b,
+             CASE p.measure_a WHEN 'popularity' THEN v.popularity WHEN 'vote_average' THEN v.vote_average WHEN 'vote_count' THEN v.vote_count
+                  WHEN 'visibility_score' THEN v.visibility_score WHEN 'engagement_score' THEN v.engagement_score
+                  WHEN 'audience_reception_score' THEN v.audience_reception_score WHEN 'business_value_score' THEN v.business_value_score
+                  ELSE v.release_year END AS xa,
+             CASE p.measure_b WHEN 'popularity' THEN v.popularity WHEN 'vote_average' THEN v.vote_average WHEN 'vote_count' THEN v.vote_count
+                  WHEN 'visibility_score' THEN v.visibility_score WHEN 'engagement_score' THEN v.engagement_score
+                  WHEN 'audience_reception_score' THEN v.audience_reception_score WHEN 'business_value_score' THEN v.business_value_score
+                  ELSE v.release_year END AS xb
+      FROM p, v)
+SELECT measure_a, measure_b,
+       CASE WHEN regr_count(xb, xa) >= 2 AND var_pop(xa) FILTER (WHERE xb IS NOT NULL) > 0 AND var_pop(xb) FILTER (WHERE xa IS NOT NULL) > 0
+            THEN CASE WHEN measure_a = measure_b THEN 1.0 ELSE greatest(-1.0, least(1.0, corr(xb, xa))) END END AS correlation
+FROM x GROUP BY measure_a, measure_b

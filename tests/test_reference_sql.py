@@ -64,6 +64,15 @@ REPORT_KEYS = {
     "browse_catalog": ["rank"],
     "filter_catalog": ["title_id"],
     "fallback_business_value": ["title_id"],
+    "top_by_metric": ["metric", "rank"],
+    "top_genres_by_metric": ["metric", "rank"],
+    "movie_vs_tv": ["content_type"],
+    "annual_trends": ["release_year"],
+    "value_by_source": ["source"],
+    "genre_year_trends": ["genre", "release_year"],
+    "label_score_summary": ["cluster_label"],
+    "filter_by_topics": ["mode", "title_id"],
+    "correlation_matrix": ["measure_a", "measure_b"],
 }
 
 OTHER_JOBS = {"tfidf_vocabulary": ("term", "similarity")}
@@ -88,7 +97,7 @@ JOBS = {
 
 def _close(a, b):
     if isinstance(a, float) and isinstance(b, float):
-        return abs(a - b) <= 1e-9 * max(1.0, abs(b))
+        return abs(a - b) <= 1e-9 * max(1.0, abs(b)) or (math.isinf(a) and a == b)
     return a == b
 
 
