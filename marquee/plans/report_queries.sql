@@ -482,3 +482,19 @@ SELECT measure_a, measure_b,
        CASE WHEN regr_count(xb, xa) >= 2 AND var_pop(xa) FILTER (WHERE xb IS NOT NULL) > 0 AND var_pop(xb) FILTER (WHERE xa IS NOT NULL) > 0
             THEN CASE WHEN measure_a = measure_b THEN 1.0 ELSE greatest(-1.0, least(1.0, corr(xb, xa))) END END AS correlation
 FROM x GROUP BY measure_a, measure_b
+-- name: export_filtered_catalog
+SELECT * EXCLUDE (genre_clean) FROM titles WHERE content_type IN ('movie') AND release_year BETWEEN 2000 AND 2026
+-- name: catalog_csv_roundtrip
+SELECT * EXCLUDE (genre_clean) FROM titles
+-- name: synopsis_topics
+WITH lex AS (
+    SELECT list({'topic': topic, 'kws': kws} ORDER BY topic_order, topic) AS topics FROM (
+        SELECT topic, min(topic_order) AS topic_order, list(DISTINCT lower(keyword)) AS kws FROM topic_lexicon
+        WHERE topic IS NOT NULL GROUP BY topic)),
+q0 AS (SELECT query_id,
+              regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(coalesce(synopsis, '')), '<[^>]+>', ' ', 'g'),
+                  '[^a-z0-9áéíóúñü\s\pZ\x{85}]', ' ', 'g'), '[\s\pZ\x{85}]+', ' ', 'g'), '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') AS synopsis_clean
+       FROM synopsis_requests),
+q1 AS (SELECT q0.*, list_transform(list_filter(lex.topics, lambda x: list_bool_or(list_transform(x.kws, lambda k: contains(q0.synopsis_clean, k)))),
+                                   lambda x: x.topic) AS found FROM q0, lex)
+SELECT query_id, synopsis_clean, CASE WHEN len(found) > 0 THEN found ELSE ['General / No clear topic'] END AS detected_topics FROM q1

@@ -20,6 +20,9 @@ KEYS = {
     "genre_dimension": ["genre_id"],
     "normalize_language": ["raw_value"],
     "feed_quarantine": ["feed", "request_id", "position"],
+    "listing_entries": ["request_id", "position"],
+    "resolve_genre_ids": ["request_id", "position"],
+    "attach_details": ["request_id", "position"],
     "releases_per_year": ["release_year"],
     "source_type_crosstab": ["source"],
     "catalog_health": [],
@@ -73,6 +76,9 @@ REPORT_KEYS = {
     "label_score_summary": ["cluster_label"],
     "filter_by_topics": ["mode", "title_id"],
     "correlation_matrix": ["measure_a", "measure_b"],
+    "export_filtered_catalog": ["title_id"],
+    "catalog_csv_roundtrip": ["title_id"],
+    "synopsis_topics": ["query_id"],
 }
 
 OTHER_JOBS = {"tfidf_vocabulary": ("term", "similarity")}
@@ -88,6 +94,9 @@ JOBS = {
     "genre_dimension": build.genre_dimension,
     "normalize_language": build.normalize_language,
     "feed_quarantine": build.feed_quarantine,
+    "listing_entries": build.listing_entries,
+    "resolve_genre_ids": build.resolve_genre_ids,
+    "attach_details": build.attach_details,
     "releases_per_year": reports.releases_per_year,
     "source_type_crosstab": reports.source_type_crosstab,
     "catalog_health": reports.catalog_health,
@@ -156,8 +165,9 @@ def test_report_equals_reference_sql(spark, data_dir, name):
     ref = _views(base).execute(build.reference_sql(name))
     cols = [d[0] for d in ref.description]
     exp = _rows([dict(zip(cols, r)) for r in ref.fetchall()], cols, REPORT_KEYS[name])
-    from marquee.plans import similarity
-    mine = getattr(reports, name, None) or getattr(themes, name, None) or getattr(similarity, name)
+    from marquee.plans import refresh, similarity
+    mine = (getattr(reports, name, None) or getattr(themes, name, None) or getattr(similarity, name, None)
+            or getattr(refresh, name))
     mine = mine(spark, base)
     assert mine.columns == cols
     got = _rows([r.asDict() for r in mine.collect()], cols, REPORT_KEYS[name])
