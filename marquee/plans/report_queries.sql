@@ -498,3 +498,87 @@ q0 AS (SELECT query_id,
 q1 AS (SELECT q0.*, list_transform(list_filter(lex.topics, lambda x: list_bool_or(list_transform(x.kws, lambda k: contains(q0.synopsis_clean, k)))),
                                    lambda x: x.topic) AS found FROM q0, lex)
 SELECT query_id, synopsis_clean, CASE WHEN len(found) > 0 THEN found ELSE ['General / No clear topic'] END AS detected_topics FROM q1
+-- name: active_topics
+WITH lex AS (
+    SELECT list({'topic': topic, 'kws': kws} ORDER BY topic_order, topic) AS topics FROM (
+        SELECT topic, min(topic_order) AS topic_order, list(DISTINCT lower(keyword)) AS kws FROM topic_lexicon
+        WHERE topic IS NOT NULL GROUP BY topic)),
+f AS (SELECT t.title_id, list_transform(list_filter(lex.topics, lambda x: list_bool_or(list_transform(x.kws,
+                 lambda k: contains(lower(coalesce(t.overview, '')), k)))), lambda x: replace(x.topic, '_', ' ')) AS flagged
+      FROM titles t, lex),
+nm AS (SELECT title_id, list_sort(list_distinct(list_transform(flagged, lambda v: array_to_string(list_transform(range(1, length(v) + 1),
+           lambda i: CASE WHEN i = 1 OR NOT regexp_matches(substring(v, i - 1, 1), '^\pL$') THEN upper(substring(v, i, 1))
+                          ELSE lower(substring(v, i, 1)) END), '')))) AS names
+       FROM f)
+SELECT nm.title_id, CASE WHEN len(names) > 0 THEN names ELSE s.detected_topics END AS active_topics
+FROM nm JOIN serving s USING (title_id)
+-- name: topic_overlap
+WITH lex AS (
+    SELECT list({'topic': topic, 'kws': kws} ORDER BY topic_order, topic) AS topics FROM (
+        SELECT topic, min(topic_order) AS topic_order, list(DISTINCT lower(keyword)) AS kws FROM topic_lexicon
+        WHERE topic IS NOT NULL GROUP BY topic)),
+q0 AS (SELECT query_id,
+              regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(coalesce(synopsis, '')), '<[^>]+>', ' ', 'g'),
+                  '[^a-z0-9áéíóúñü\s\pZ\x{85}]', ' ', 'g'), '[\s\pZ\x{85}]+', ' ', 'g'), '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') AS clean
+       FROM synopsis_requests),
+q1 AS (SELECT q0.*, list_transform(list_filter(lex.topics, lambda x: list_bool_or(list_transform(x.kws, lambda k: contains(q0.clean, k)))),
+                                   lambda x: x.topic) AS found FROM q0, lex),
+q AS (SELECT query_id, list_distinct(CASE WHEN len(found) > 0 THEN found ELSE ['General / No clear topic'] END) AS qt FROM q1),
+g AS (SELECT detected_topics_text AS topics_text, COUNT(*) AS titles,
+             list_distinct(coalesce(list_filter(list_transform(string_split(detected_topics_text, ','),
+                 lambda p: regexp_replace(p, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g')), lambda p: p <> ''), [])) AS ts
+      FROM serving GROUP BY detected_topics_text),
+o AS (SELECT q.query_id, g.topics_text, len(list_intersect(q.qt, g.ts)) / greatest(len(q.qt), 1) AS overlap, g.titles FROM q, g)
+SELECT query_id, topics_text, CAST(overlap AS DOUBLE) AS overlap, titles FROM o WHERE overlap > 0
+-- name: mean_comparable_value
+WITH lex AS (
+    SELECT list({'topic': topic, 'kws': kws} ORDER BY topic_order, topic) AS topics FROM (
+        SELECT topic, min(topic_order) AS topic_order, list(DISTINCT lower(keyword)) AS kws FROM topic_lexicon
+        WHERE topic IS NOT NULL GROUP BY topic)),
+sw AS (SELECT list(word) AS words FROM stop_words),
+req AS (SELECT * FROM synopsis_requests
+        WHERE synopsis IS NOT NULL AND regexp_replace(synopsis, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') <> ''),
+q0 AS (SELECT query_id, top_n,
+              CASE WHEN lower(content_type) IS NULL OR lower(content_type) = 'all' THEN 'all' ELSE lower(content_type) END AS scope,
+              regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(coalesce(synopsis, '')), '<[^>]+>', ' ', 'g'),
+                  '[^a-z0-9áéíóúñü\s\pZ\x{85}]', ' ', 'g'), '[\s\pZ\x{85}]+', ' ', 'g'), '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') AS clean
+       FROM req),
+q1 AS (SELECT q0.*, list_transform(list_filter(lex.topics, lambda x: list_bool_or(list_transform(x.kws, lambda k: contains(q0.clean, k)))),
+                                   lambda x: x.topic) AS found FROM q0, lex),
+qs AS (SELECT *, list_distinct(CASE WHEN len(found) > 0 THEN found ELSE ['General / No clear topic'] END) AS qtopics FROM q1),
+scoped AS (SELECT s.title_id, unnest(list_distinct(['all', lower(t.content_type)])) AS scope, t.business_value_score,
+                  s.detected_topics_text, s.overview_clean
+           FROM serving s JOIN titles t USING (title_id)),
+alltitles AS (SELECT 'all' AS scope, title_id, overview_clean AS similarity_text FROM serving),
+tok AS (SELECT scope, title_id, list_filter(regexp_extract_all(coalesce(similarity_text, ''), '[\pL\pN_]{2,}'),
+                                            lambda w: NOT list_contains(sw.words, w)) AS t FROM alltitles, sw),
+terms AS (SELECT scope, title_id, unnest(t || list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term FROM tok),
+tf AS (SELECT scope, title_id, term, COUNT(*) AS tf FROM terms GROUP BY scope, title_id, term),
+nd AS (SELECT scope, COUNT(*) AS n_docs FROM alltitles GROUP BY scope),
+counts AS (SELECT scope, term, SUM(tf) AS corpus_count, COUNT(*) AS doc_freq FROM tf GROUP BY scope, term),
+vocab AS (SELECT c.scope, term, ln((1.0 + n_docs) / (1.0 + doc_freq)) + 1.0 AS idf FROM counts c JOIN nd USING (scope)
+          QUALIFY row_number() OVER (PARTITION BY c.scope ORDER BY corpus_count DESC, term) <= 5000),
+traw AS (SELECT tf.scope, tf.title_id, tf.term, tf.tf * v.idf AS r FROM tf JOIN vocab v USING (scope, term)),
+tvec AS (SELECT scope, title_id, term, r / sqrt(sum(r * r) OVER (PARTITION BY scope, title_id)) AS weight FROM traw),
+qtok AS (SELECT query_id, scope, list_filter(regexp_extract_all(clean, '[\pL\pN_]{2,}'), lambda w: NOT list_contains(sw.words, w)) AS t
+         FROM qs, sw),
+qterms AS (SELECT query_id, scope, unnest(t || list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term FROM qtok),
+qtf AS (SELECT query_id, scope, term, COUNT(*) AS tf FROM qterms GROUP BY query_id, scope, term),
+qraw AS (SELECT q.query_id, q.scope, q.term, q.tf * v.idf AS r FROM qtf q JOIN vocab v ON v.term = q.term),
+qvec AS (SELECT query_id, scope, term, r / sqrt(sum(r * r) OVER (PARTITION BY query_id)) AS weight FROM qraw),
+dots AS (SELECT q.query_id, t.title_id, sum(q.weight * t.weight) AS sim FROM qvec q JOIN tvec t USING (term)
+         GROUP BY q.query_id, t.title_id),
+cand AS (SELECT qs.query_id, qs.top_n, s.title_id, s.business_value_score, round(coalesce(d.sim, 0.0), 12) AS text_similarity,
+                len(list_intersect(qs.qtopics, list_distinct(coalesce(list_filter(list_transform(string_split(s.detected_topics_text, ','),
+                    lambda p: regexp_replace(p, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g')), lambda p: p <> ''), []))))
+                    / greatest(len(qs.qtopics), 1) AS topic_similarity
+         FROM qs JOIN scoped s ON s.scope = qs.scope LEFT JOIN dots d ON d.query_id = qs.query_id AND d.title_id = s.title_id),
+comps AS (SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(0.8 * text_similarity + 0.2 * topic_similarity, 12) DESC,
+                                         business_value_score DESC NULLS LAST, title_id) AS INTEGER) AS rank,
+       title_id, text_similarity, CAST(topic_similarity AS DOUBLE) AS topic_similarity,
+       round(0.8 * text_similarity + 0.2 * topic_similarity, 12) AS similarity_score, business_value_score
+FROM cand QUALIFY rank <= 3)
+SELECT query_id, AVG(business_value_score) AS mean_business_value,
+       CASE WHEN AVG(business_value_score) IS NULL THEN NULL WHEN AVG(business_value_score) >= 70 THEN 'High'
+            WHEN AVG(business_value_score) >= 45 THEN 'Medium' ELSE 'Lower' END AS band
+FROM comps GROUP BY query_id

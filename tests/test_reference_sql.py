@@ -79,6 +79,9 @@ REPORT_KEYS = {
     "export_filtered_catalog": ["title_id"],
     "catalog_csv_roundtrip": ["title_id"],
     "synopsis_topics": ["query_id"],
+    "active_topics": ["title_id"],
+    "topic_overlap": ["query_id", "topics_text"],
+    "mean_comparable_value": ["query_id"],
 }
 
 OTHER_JOBS = {"tfidf_vocabulary": ("term", "similarity")}
