@@ -274,7 +274,7 @@ comps AS (SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER B
        title_id, text_similarity, CAST(topic_similarity AS DOUBLE) AS topic_similarity,
        round(0.8 * text_similarity + 0.2 * topic_similarity, 12) AS similarity_score, business_value_score
 FROM cand QUALIFY rank <= top_n)
-SELECT r.query_id, CAST(round(sum(greatest(c.similarity_score, 0.001) * c.business_value_score) FILTER (WHERE c.business_value_score IS NOT NULL AND c.similarity_score IS NOT NULL)
+SELECT r.query_id, CAST(round_even(sum(greatest(c.similarity_score, 0.001) * c.business_value_score) FILTER (WHERE c.business_value_score IS NOT NULL AND c.similarity_score IS NOT NULL)
        / sum(greatest(c.similarity_score, 0.001)) FILTER (WHERE c.business_value_score IS NOT NULL AND c.similarity_score IS NOT NULL), 2) AS DOUBLE) AS estimated_business_value
 FROM qs r LEFT JOIN comps c USING (query_id) GROUP BY r.query_id
 -- name: overview_comparables
@@ -582,3 +582,84 @@ SELECT query_id, AVG(business_value_score) AS mean_business_value,
        CASE WHEN AVG(business_value_score) IS NULL THEN NULL WHEN AVG(business_value_score) >= 70 THEN 'High'
             WHEN AVG(business_value_score) >= 45 THEN 'Medium' ELSE 'Lower' END AS band
 FROM comps GROUP BY query_id
+-- name: synopsis_report
+WITH lex AS (
+    SELECT list({'topic': topic, 'kws': kws} ORDER BY topic_order, topic) AS topics FROM (
+        SELECT topic, min(topic_order) AS topic_order, list(DISTINCT lower(keyword)) AS kws FROM topic_lexicon
+        WHERE topic IS NOT NULL GROUP BY topic)),
+sw AS (SELECT list(word) AS words FROM stop_words),
+req AS (SELECT * FROM synopsis_requests
+        WHERE synopsis IS NOT NULL AND regexp_replace(synopsis, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') <> ''),
+q0 AS (SELECT query_id, top_n,
+              CASE WHEN lower(content_type) IS NULL OR lower(content_type) = 'all' THEN 'all' ELSE lower(content_type) END AS scope,
+              regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(coalesce(synopsis, '')), '<[^>]+>', ' ', 'g'),
+                  '[^a-z0-9áéíóúñü\s\pZ\x{85}]', ' ', 'g'), '[\s\pZ\x{85}]+', ' ', 'g'), '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') AS clean
+       FROM req),
+q1 AS (SELECT q0.*, list_transform(list_filter(lex.topics, lambda x: list_bool_or(list_transform(x.kws, lambda k: contains(q0.clean, k)))),
+                                   lambda x: x.topic) AS found FROM q0, lex),
+qs AS (SELECT *, list_distinct(CASE WHEN len(found) > 0 THEN found ELSE ['General / No clear topic'] END) AS qtopics,
+              CASE WHEN len(found) > 0 THEN found ELSE ['General / No clear topic'] END AS qtopics_ordered FROM q1),
+scoped AS (SELECT s.title_id, unnest(list_distinct(['all', lower(t.content_type)])) AS scope, t.business_value_score,
+                  s.detected_topics_text, s.similarity_text
+           FROM serving s JOIN titles t USING (title_id)),
+tok AS (SELECT scope, title_id, list_filter(regexp_extract_all(coalesce(similarity_text, ''), '[\pL\pN_]{2,}'),
+                                            lambda w: NOT list_contains(sw.words, w)) AS t FROM scoped, sw WHERE scope IS NOT NULL),
+terms AS (SELECT scope, title_id, unnest(t || list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term FROM tok),
+tf AS (SELECT scope, title_id, term, COUNT(*) AS tf FROM terms GROUP BY scope, title_id, term),
+nd AS (SELECT scope, COUNT(*) AS n_docs FROM scoped WHERE scope IS NOT NULL GROUP BY scope),
+counts AS (SELECT scope, term, SUM(tf) AS corpus_count, COUNT(*) AS doc_freq FROM tf GROUP BY scope, term),
+vocab AS (SELECT c.scope, term, ln((1.0 + n_docs) / (1.0 + doc_freq)) + 1.0 AS idf FROM counts c JOIN nd USING (scope)
+          QUALIFY row_number() OVER (PARTITION BY c.scope ORDER BY corpus_count DESC, term) <= 6000),
+traw AS (SELECT tf.scope, tf.title_id, tf.term, tf.tf * v.idf AS r FROM tf JOIN vocab v USING (scope, term)),
+tvec AS (SELECT scope, title_id, term, r / sqrt(sum(r * r) OVER (PARTITION BY scope, title_id)) AS weight FROM traw),
+qtok AS (SELECT query_id, scope, list_filter(regexp_extract_all(clean, '[\pL\pN_]{2,}'), lambda w: NOT list_contains(sw.words, w)) AS t
+         FROM qs, sw),
+qterms AS (SELECT query_id, scope, unnest(t || list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term FROM qtok),
+qtf AS (SELECT query_id, scope, term, COUNT(*) AS tf FROM qterms GROUP BY query_id, scope, term),
+qraw AS (SELECT q.query_id, q.scope, q.term, q.tf * v.idf AS r FROM qtf q JOIN vocab v USING (scope, term)),
+qvec AS (SELECT query_id, scope, term, r / sqrt(sum(r * r) OVER (PARTITION BY query_id)) AS weight FROM qraw),
+dots AS (SELECT q.query_id, t.title_id, sum(q.weight * t.weight) AS sim FROM qvec q JOIN tvec t USING (scope, term)
+         GROUP BY q.query_id, t.title_id),
+cand AS (SELECT qs.query_id, qs.top_n, s.title_id, s.business_value_score, round(coalesce(d.sim, 0.0), 12) AS text_similarity,
+                len(list_intersect(qs.qtopics, list_distinct(coalesce(list_filter(list_transform(string_split(s.detected_topics_text, ','),
+                    lambda p: regexp_replace(p, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g')), lambda p: p <> ''), []))))
+                    / greatest(len(qs.qtopics), 1) AS topic_similarity
+         FROM qs JOIN scoped s ON s.scope = qs.scope LEFT JOIN dots d ON d.query_id = qs.query_id AND d.title_id = s.title_id),
+comps AS (SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(0.8 * text_similarity + 0.2 * topic_similarity, 12) DESC,
+                                         business_value_score DESC NULLS LAST, title_id) AS INTEGER) AS rank,
+       title_id, text_similarity, CAST(topic_similarity AS DOUBLE) AS topic_similarity,
+       round(0.8 * text_similarity + 0.2 * topic_similarity, 12) AS similarity_score, business_value_score
+FROM cand QUALIFY rank <= top_n),
+est AS (SELECT r.query_id, CAST(round_even(sum(greatest(c.similarity_score, 0.001) * c.business_value_score) FILTER (WHERE c.business_value_score IS NOT NULL AND c.similarity_score IS NOT NULL)
+        / sum(greatest(c.similarity_score, 0.001)) FILTER (WHERE c.business_value_score IS NOT NULL AND c.similarity_score IS NOT NULL), 2) AS DOUBLE) AS v
+        FROM qs r LEFT JOIN comps c USING (query_id) GROUP BY r.query_id)
+SELECT c.query_id, c.rank, r.synopsis AS input_synopsis, r.content_type AS input_content_type,
+       array_to_string(qs.qtopics_ordered, ', ') AS detected_topics, est.v AS estimated_business_value,
+       CASE WHEN est.v IS NULL THEN 'Unknown' WHEN est.v >= 75 THEN 'High commercial potential' WHEN est.v >= 55 THEN 'Medium-high potential'
+            WHEN est.v >= 40 THEN 'Moderate potential' ELSE 'Lower potential' END AS estimated_business_value_band,
+       c.title_id, t.title, t.content_type, t.genre_names, t.release_year, c.business_value_score, sv.detected_topics_text,
+       c.text_similarity, c.topic_similarity, c.similarity_score
+FROM comps c JOIN req r USING (query_id) JOIN qs USING (query_id) JOIN est USING (query_id)
+JOIN titles t ON t.title_id = c.title_id JOIN serving sv ON sv.title_id = c.title_id
+-- name: tag_topics
+WITH kw AS (SELECT DISTINCT topic, lower(keyword) AS k FROM topic_lexicon WHERE topic IS NOT NULL AND keyword IS NOT NULL),
+base AS (SELECT title_id, lower(coalesce(overview, '')) AS overview_lower FROM titles),
+hits AS (SELECT b.title_id, kw.topic, max(CASE WHEN contains(b.overview_lower, kw.k) THEN 1 ELSE 0 END) AS f
+         FROM base b, kw GROUP BY b.title_id, kw.topic),
+p AS (SELECT title_id,
+             max(f) FILTER (WHERE topic = 'love') AS topic_love, max(f) FILTER (WHERE topic = 'war') AS topic_war,
+             max(f) FILTER (WHERE topic = 'family') AS topic_family, max(f) FILTER (WHERE topic = 'crime') AS topic_crime,
+             max(f) FILTER (WHERE topic = 'technology') AS topic_technology, max(f) FILTER (WHERE topic = 'space') AS topic_space,
+             max(f) FILTER (WHERE topic = 'coming_of_age') AS topic_coming_of_age,
+             max(f) FILTER (WHERE topic = 'friendship') AS topic_friendship, max(f) FILTER (WHERE topic = 'revenge') AS topic_revenge,
+             max(f) FILTER (WHERE topic = 'survival') AS topic_survival, max(f) FILTER (WHERE topic = 'politics') AS topic_politics,
+             max(f) FILTER (WHERE topic = 'sports') AS topic_sports, max(f) FILTER (WHERE topic = 'music') AS topic_music,
+             max(f) FILTER (WHERE topic = 'horror') AS topic_horror, max(f) FILTER (WHERE topic = 'magic') AS topic_magic,
+             max(f) FILTER (WHERE topic = 'history') AS topic_history, max(f) FILTER (WHERE topic = 'school') AS topic_school,
+             max(f) FILTER (WHERE topic = 'money') AS topic_money, max(f) FILTER (WHERE topic = 'journey') AS topic_journey,
+             max(f) FILTER (WHERE topic = 'mystery') AS topic_mystery,
+             max(f) FILTER (WHERE topic = 'self_discovery') AS topic_self_discovery,
+             max(f) FILTER (WHERE topic = 'animals') AS topic_animals, max(f) FILTER (WHERE topic = 'law') AS topic_law,
+             max(f) FILTER (WHERE topic = 'medicine') AS topic_medicine, CAST(sum(f) AS INTEGER) AS topic_diversity_score
+      FROM hits GROUP BY title_id)
+SELECT b.title_id, b.overview_lower, p.* EXCLUDE (title_id) FROM base b JOIN p USING (title_id)

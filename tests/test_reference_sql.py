@@ -82,6 +82,8 @@ REPORT_KEYS = {
     "active_topics": ["title_id"],
     "topic_overlap": ["query_id", "topics_text"],
     "mean_comparable_value": ["query_id"],
+    "synopsis_report": ["query_id", "rank"],
+    "tag_topics": ["title_id"],
 }
 
 OTHER_JOBS = {"tfidf_vocabulary": ("term", "similarity")}
