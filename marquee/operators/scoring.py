@@ -48,15 +48,18 @@ def add_norms(df: DataFrame, as_of_year: int = AS_OF_YEAR, by: str | None = None
     """Median-filled age, the three norms, freshness and business value (statistics round 1)."""
     age = (F.lit(float(as_of_year)) - F.col("release_year").cast("double"))
     df = df.withColumn("title_age", age)
-    med = exact_quantiles(df, [QuantileSpec("age", "title_age", 0.5)], by)
-    df = df.withColumn("title_age", F.coalesce(F.col("title_age"), stat_literal(by, med, "age")))
     measures = {"popularity": "popularity", "vote_count": "vote_count",
                 "vote_average": "vote_average", "title_age": "title_age"}
-    aggs = {}
+    # One pass for every min and max and the age count; filling age with its median
+    # cannot move its min or max, so the raw ages give them.
+    aggs = {"n_age": F.count("title_age")}
     for m, c in measures.items():
         aggs[f"{m}_lo"] = F.min(F.col(c).cast("double"))
         aggs[f"{m}_hi"] = F.max(F.col(c).cast("double"))
     st = group_values(df, aggs, by)
+    med = exact_quantiles(df, [QuantileSpec("age", "title_age", 0.5)], by,
+                          counts={g: {"n_age": v["n_age"]} for g, v in st.items()})
+    df = df.withColumn("title_age", F.coalesce(F.col("title_age"), stat_literal(by, med, "age")))
 
     def norm(m):
         return min_max_norm(F.col(measures[m]).cast("double"), stat_literal(by, st, f"{m}_lo"),

@@ -56,15 +56,18 @@ def exact_quantiles(
     specs: list[QuantileSpec],
     by: str | None = None,
     exact_max_rows: int = EXACT_PERCENTILE_MAX_ROWS,
+    counts: dict | None = None,
 ) -> dict:
     """Exact quantiles with linear interpolation, NULLs skipped.
 
     Returns {group: {spec.name: value or None}}.  A group with no non-NULL value
-    gives None.
+    gives None.  ``counts`` ({group: {"n_<name>": non-NULL count}}) may be
+    passed when an earlier aggregation already produced them, saving a pass.
     """
     if not specs:
         return {}
-    counts = group_values(df, {f"n_{s.name}": F.count(s.column) for s in specs}, by)
+    if counts is None:
+        counts = group_values(df, {f"n_{s.name}": F.count(s.column) for s in specs}, by)
     out = {g: {} for g in counts}
     small = [s for s in specs if all((v[f"n_{s.name}"] or 0) <= exact_max_rows for v in counts.values())]
     large = [s for s in specs if s not in small]
