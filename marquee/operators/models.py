@@ -76,7 +76,7 @@ def fit_kmeans(df: DataFrame, cols: list[str], k: int, restarts: int = RESTARTS,
 
 
 def fit_kmeans_many(df: DataFrame, cols: list[str], ks, restarts: int = RESTARTS, seed: int = SEED,
-                    workers: int = 8) -> dict[int, KMeansModel]:
+                    workers: int = 4) -> dict[int, KMeansModel]:
     """For each k, the lowest-cost model of ``restarts`` seeds; all fits share one cached input.
 
     The fits are independent Spark jobs, submitted from a small thread pool so

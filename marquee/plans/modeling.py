@@ -115,8 +115,8 @@ def engagement_visibility_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 def kmeans_elbow(spark: SparkSession, base: str) -> DataFrame:
     """K-means inertia for k = 2..10 on the scaled clustering features."""
-    models = M.fit_kmeans_many(scaled(spark, base), Z_CLUSTER, list(ELBOW_KS))
-    rows = [(k, float(models[k].summary.trainingCost)) for k in ELBOW_KS]
+    z = scaled(spark, base)
+    rows = [(k, float(M.fit_kmeans(z, Z_CLUSTER, k).summary.trainingCost)) for k in ELBOW_KS]
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
