@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import packing, token_files, web_archives
+from marquee.llm import languages, near_duplicates, packing, quality, token_files, web_archives
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -41,3 +41,32 @@ def token_file_index(spark: SparkSession, base: str) -> DataFrame:
     folder = token_files.write_token_files(_table(spark, base, "documents"), tokenizer_file())
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Documents grouped by near-equal sets of 3-word shingles (Jaccard similarity of 0.85 or more)."""
+    return near_duplicates.near_duplicates(_table(spark, base, "documents"), words=3, percent=85)
+
+
+#: Grades of the ratings: toxic text, other text of low quality, good text.
+TOXIC, POOR, GOOD = range(3)
+
+
+def rated_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Expected grade of every document and whether it is good enough to keep, learned from the ``labels`` table."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
+    rated = docs.join(_table(spark, base, "labels").select("doc_id", grade.alias("grade")), "doc_id")
+    return quality.rate_documents(docs, quality.fit_quality(rated, grades=3), wanted=GOOD)
+
+
+def _held_out() -> Column:
+    """Documents whose language label is never learned from, to measure accuracy on."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents outside the held-out fold."""
+    docs = _table(spark, base, "documents")
+    models = languages.fit_languages(docs.where(~_held_out()))
+    return languages.identify_languages(docs, models).withColumn("held_out", _held_out())
