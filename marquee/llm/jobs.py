@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import languages, near_duplicates, packing, quality, token_files, web_archives
+from marquee.llm import (
+    contamination,
+    languages,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    quality,
+    token_files,
+    vector_search,
+    web_archives,
+)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -70,3 +80,25 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     docs = _table(spark, base, "documents")
     models = languages.fit_languages(docs.where(~_held_out()))
     return languages.identify_languages(docs, models).withColumn("held_out", _held_out())
+
+
+def neighbour_lists(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product over all others."""
+    vectors = _table(spark, base, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold passages of the ``benchmark`` table, with the place and closeness of each match."""
+    return contamination.find_contamination(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def pseudonym_key() -> bytes:
+    """The secret key in the environment variable ``PSEUDONYM_KEY``; without one, a fixed key that protects nothing."""
+    return os.environ.get("PSEUDONYM_KEY", "unprotected").encode()
+
+
+def pseudonymous_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its personal data replaced by linked pseudonyms of the same format."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    return pseudonyms.replace_personal_data(docs, pseudonym_key())
