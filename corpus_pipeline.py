@@ -1,23 +1,51 @@
 """Raw documents to packed training sequences, one stage after another.
 
-Each stage takes the documents that the one before kept.  Its result is written
-as Parquet and read back, so a lost executor repeats only part of one stage.
+Each stage takes the documents that the one before kept and returns those that
+it keeps, with the same columns.  Results are written as Parquet and read back,
+so a lost executor repeats only part of one stage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm import jobs, packing
+from marquee.llm import contamination, jobs, languages, near_duplicates, packing, pseudonyms
 from marquee.llm.storage import staged
 
 
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents in a language that the labelled ones teach; those without letters or unlike any language go."""
+    found = languages.identify_languages(docs, languages.fit_languages(docs))
+    return docs.join(found.where("accepted").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+
+
+def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near-duplicates."""
+    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+
+
+def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without passages of the ``benchmark`` table."""
+    found = contamination.find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
+def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Every document, with linked pseudonyms in place of personal data."""
+    return pseudonyms.replace_personal_data(docs, jobs.pseudonym_key()).select(*docs.columns)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of every document with their place in sequences of 1024 ids."""
     return packing.pack(packing.token_pieces(docs, jobs.tokenizer_file(), end_id=2))
 
 
 STAGES = [
+    ("language ID", known_language),
+    ("MinHash near-dedup", one_of_each),
+    ("benchmark decontamination", without_benchmarks),
+    ("PII", without_personal_data),
     ("best-fit packing", pack_sequences),
 ]
 

@@ -18,6 +18,7 @@ from marquee.llm import (
     packing,
     pseudonyms,
     quality,
+    repeated_text,
     token_files,
     vector_search,
     web_archives,
@@ -102,3 +103,11 @@ def pseudonymous_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its personal data replaced by linked pseudonyms of the same format."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     return pseudonyms.replace_personal_data(docs, pseudonym_key())
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier in the corpus."""
+    found = repeated_text.remove_repeats(_table(spark, base, "documents"))
+    length = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
