@@ -133,7 +133,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, que
     slots = max(1, candidates.count())
     sent = asked.select("dim", "query_block", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
                         F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
-    placed = candidates.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
+    placed = candidates.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int")) \
+        .repartition(slots, "slot")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, _Best] = {}
