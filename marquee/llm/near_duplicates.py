@@ -160,4 +160,4 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = components(links.union(_confirmed(pairs, sets, percent)))
     return member.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class").alias("component_id")).withColumn(
-        "kept", F.col("doc_id") == F.col("component_id"))
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

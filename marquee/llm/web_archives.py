@@ -23,7 +23,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import new_file, new_folder, open_folder, staged
@@ -182,17 +182,22 @@ def parse_record(member: bytes) -> dict:
 
 # -- Spark jobs ------------------------------------------------------------------
 
+def _digest() -> Column:
+    return F.sha2(F.coalesce("html", F.lit("")), 256)
+
+
 def first_copies(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``page_id, refers_to`` of pages whose payload an earlier page (smaller id) already has.
+    """``page_id, digest, refers_to`` of pages whose payload an earlier page (smaller id) already has.
 
     Only digests and ids are shuffled.  One very common payload is joined from
     the table of repeated digests, which Spark may split or broadcast by size.
     """
-    digests = staged(pages.select("page_id", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"),
+    digests = staged(pages.select("page_id", _digest().alias("digest"),
                                   F.octet_length(F.coalesce("html", F.lit(""))).alias("bytes"))
                      .where(F.col("bytes") >= least_bytes), "digests")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
-    return digests.join(firsts.where("n > 1"), "digest").where("page_id > refers_to").select("page_id", "refers_to")
+    return digests.join(firsts.where("n > 1"), "digest").where("page_id > refers_to").select(
+        "page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int = 0,
@@ -201,11 +206,11 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
 
     Of equal payloads of at least ``least_bytes``, the page with the smallest id
     is a response and the others revisit it.  Null html is an empty payload, a
-    null url leaves out the header; other columns are ignored.  A package is
-    closed once its archive exceeds ``most_bytes``.
+    null url leaves out the header; rows without a page_id are left out, repeated
+    rows get a record each, other columns are ignored.  A package is closed once its archive exceeds ``most_bytes``.
     """
     folder = folder or new_folder(pages.sparkSession, "web-archives")
-    pages = pages.select("page_id", "url", "html")
+    pages = pages.where("page_id is not null").select("page_id", "url", "html")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         package, index, done = None, [], []
@@ -231,7 +236,8 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
         if done:
             yield pa.record_batch({"file": [x[0] for x in done], "records": pa.array([x[1] for x in done], pa.int64())})
 
-    linked = pages.join(first_copies(pages, least_bytes), "page_id", "left").select("page_id", "url", "html", "refers_to")
+    linked = pages.withColumn("digest", _digest()).join(
+        first_copies(pages, least_bytes), ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
     linked.mapInArrow(write, WRITTEN).write.parquet(f"{folder}/packages")
     return folder
 
