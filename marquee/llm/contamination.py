@@ -1,8 +1,9 @@
 """Benchmark passages in training text: rare n-gram seeds, then local alignment.
 
-Word n-grams of the benchmark items are looked up in every document.  Of each
-stretch of an item, only the n-grams that are rarest in the corpus join
-passages to it.  Smith-Waterman alignment over words then scores each pair, so
+Word n-grams of the benchmark items are looked up in every document.  Those that
+are rare for their item join passages to it; phrases that the corpus uses much
+more often than the item's other n-grams do not.  The measure is the item's own,
+so an item that thousands of documents copy keeps its seeds.  Smith-Waterman alignment over words then scores each pair, so
 copies with changed, added or missing words count as well.
 """
 
@@ -13,14 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.shingles import WordHashes, windows
 from marquee.llm.storage import StageFolder
 
 SEED_WORDS = 4
-STRETCH = 6  # one seed for so many neighbouring n-grams of an item
+COMMON = 8  # an n-gram in so many times more places than its item's median is a common phrase, not a seed
 SLOTS = 1 << 24  # of the bit table that screens documents: 2 MB however many items there are
 MARKS = re.compile(r"[\W_]+")
 
@@ -104,10 +105,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, least_share: float = 0
     found = stages.keep(docs.select("doc_id", "text").mapInArrow(
         passages, "doc_id long, first long, passage binary, seeds array<long>"), "passages")
     hits = found.select("doc_id", "first", F.explode("seeds").alias("seed"))
-    common = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("places"))
-    spread = items.select("item_id", F.posexplode("seeds").alias("at", "seed")).join(common, "seed")
-    rarest = Window.partitionBy("item_id", F.floor(F.col("at") / STRETCH)).orderBy("places", "at")
-    rare = spread.withColumn("_k", F.row_number().over(rarest)).where("_k = 1").select("item_id", "seed")
+    places = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("places"))
+    seeds = items.select("item_id", F.explode("seeds").alias("seed")).distinct().join(places, "seed")
+    usual = seeds.groupBy("item_id").agg((COMMON * (1 + F.percentile_approx("places", 0.5))).alias("usual"))
+    rare = seeds.join(usual, "item_id").where("places <= usual").select("item_id", "seed")
     pairs = hits.join(rare, "seed").select("doc_id", "first", "item_id").distinct()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,7 +36,7 @@ PATTERNS = {
     "phone": r"\+\d(?:[ ()./-]{0,2}\d){7,14}|\(\d{3}\)[ -]?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4}",
 }
 PERSONAL = re.compile(r"(?<![\w.])(?:" + "|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()) + r")(?![\w@])")
-HINT = re.compile(r"\d|@|[=:]")
+HINT = re.compile(r"[\d@=:]|AKIA")
 
 
 class Feistel:

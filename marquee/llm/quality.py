@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marquee.llm.sampling import bounded_sample
 from marquee.llm.storage import staged
 
+START = 4  # letters that stand for a word's forms
 EDGES = re.compile(r"^\W+|\W+$")
 
 
@@ -28,15 +29,17 @@ def _hash(text: str) -> int:
 
 
 class _Words(dict):
-    """Per word: the hash of its lower-cased letters and of its shape (case and outer marks)."""
+    """Per word: hashes of its lower-cased letters, of their start, and of its shape (case and outer marks)."""
 
-    def __missing__(self, word: str) -> tuple[int, int]:
+    def __missing__(self, word: str) -> tuple[int, int, int]:
         if len(self) >= 300_000:
             self.clear()
         core = EDGES.sub("", word)
         case = "upper" if len(core) > 1 and core.isupper() else "title" if core[:1].isupper() else "plain"
         marks = word.replace(core, "_", 1) if core else word
-        self[word] = out = _hash(core.lower()), _hash(f"shape {case} {marks[:8]}")
+        marks = marks if len(marks) < 4 else "many"
+        plain = core.lower()
+        self[word] = out = _hash(plain), _hash(f"start {plain[:START]}"), _hash(f"shape {case} {marks}")
         return out
 
 
@@ -49,11 +52,13 @@ def text_features(text: str | None) -> np.ndarray:
     if not words:
         return np.array([_hash("no words")], np.uint32)
     pairs = np.array([WORDS[w] for w in words], np.uint32)
-    shapes, counts = np.unique(pairs[:, 1], return_counts=True)
-    common = np.log2(len(words) / counts).astype(np.uint32)
+    shapes, counts = np.unique(pairs[:, 2], return_counts=True)
+    # A shape that half of the words have is also one that a quarter of them have, and so on.
+    common = np.log2(len(words) / counts)
+    shares = [shapes[common < k + 1] * np.uint32(2654435761) + np.uint32(k) for k in range(6)]
     kinds = len(set(words)) / len(words) / (1 + len(words)) ** -0.1  # longer texts repeat more
     extra = np.array([_hash(f"variety {int(8 * kinds)}")], np.uint32)
-    return np.unique(np.concatenate([pairs[:, 0], shapes * np.uint32(2654435761) + common, extra]))
+    return np.unique(np.concatenate([pairs[:, 0], pairs[:, 1], *shares, extra]))
 
 
 @dataclass
@@ -74,7 +79,7 @@ class OrdinalModel:
 
 
 def fit_ordinal(rows: list[tuple[int, np.ndarray]], grades: int, least_texts: int = 5, most_features: int = 1 << 18,
-                steps: int = 200, penalty: float = 2e-5, rate: float = 0.05) -> OrdinalModel:
+                steps: int = 200, penalty: float = 3e-4, rate: float = 0.05) -> OrdinalModel:
     """Maximum-likelihood weights and ordered thresholds for (grade, features) rows, by Adam on all rows."""
     grade = np.array([g for g, _ in rows], np.int64)
     every = np.concatenate([f for _, f in rows]) if rows else np.zeros(0, np.uint32)

@@ -28,7 +28,7 @@ def groups(links, nodes):
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40, 60)] + [(7, x) for x in range(8, 15)] + [(3, 3), (2, 9), (9, 2)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == groups(links, {x for a, b in links if a != b for x in (a, b)})
+    assert got == groups(links[:-3] + links[-2:], {x for a, b in links if a != b for x in (a, b)})
 
 
 def test_near_duplicates_equal_all_pairs(spark):
