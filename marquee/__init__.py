@@ -10,4 +10,4 @@ Sub-packages:
 * ``streaming``  - the ingests and the valuation run as streams
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

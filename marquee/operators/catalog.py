@@ -20,7 +20,6 @@ SOURCE_PRIORITY = {"listing": 0, "show": 1}
 
 # Language values that carry no language.
 UNKNOWN_LANGUAGE_TOKENS = ["", "unknown", "xx", "cn", "null", "none", "nan"]
-MAX_INLINE_ALIASES = 100_000
 
 # Columns the sparse-column rule never drops.
 PROTECTED_COLUMNS = [
@@ -77,10 +76,9 @@ def dedupe_losers(df: DataFrame) -> DataFrame:
                     (F.col("source") != F.col("_w._src")).alias("cross_source"))
 
 
-def alias_map_column(aliases: DataFrame) -> Column | None:
-    rows = aliases.limit(MAX_INLINE_ALIASES + 1).collect()
-    if len(rows) > MAX_INLINE_ALIASES:
-        return None
+def alias_map_column(aliases: DataFrame) -> Column:
+    """The alias lookup, which is of fixed size, as a literal map."""
+    rows = aliases.collect()
     if not rows:
         return F.create_map().cast("map<string,string>")
     return F.map_from_arrays(F.array(*[F.lit(r["alias"]) for r in rows]),
@@ -99,16 +97,7 @@ def normalize_language(df: DataFrame, aliases: DataFrame, col: str = "original_l
                        out: str | None = None) -> DataFrame:
     """Trimmed, lower-cased language looked up in ``aliases``; unknown spellings title-cased."""
     out = out or col
-    amap = alias_map_column(aliases)
-    if amap is not None:
-        return df.withColumn(out, language_name(F.col(col), amap))
-    key = F.lower(strip_ws(F.col(col)))
-    a = aliases.select(F.col("alias").alias("_alias"), F.col("language").alias("_lang"))
-    j = df.withColumn("_key", key).join(a, F.col("_key") == F.col("_alias"), "left")
-    name = (F.when(F.col("_key").isNull() | F.col("_key").isin(UNKNOWN_LANGUAGE_TOKENS), F.lit("Unknown"))
-            .when(F.col("_alias").isNotNull(), F.col("_lang"))
-            .otherwise(capitalize_letter_runs(F.col("_key"))))
-    return j.withColumn(out, name).drop("_key", "_alias", "_lang")
+    return df.withColumn(out, language_name(F.col(col), alias_map_column(aliases)))
 
 
 def resolve_runtime(df: DataFrame, max_minutes: float = MAX_RUNTIME) -> DataFrame:

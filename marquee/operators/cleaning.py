@@ -60,6 +60,7 @@ def clean_listing_source(raw: DataFrame) -> DataFrame:
         "popularity": _between_or_null(pop, lo=0),
         "vote_average": _between_or_null(rating, 0, 10),
         "vote_count": _between_or_null(F.col("vote_count"), lo=0),
+        "runtime": nan_to_null(F.col("runtime")),
     })
     df = df.fillna({"genre_names": UNKNOWN, "origin_country": UNKNOWN, "status": UNKNOWN,
                     "original_language": "unknown", "overview": NO_OVERVIEW})

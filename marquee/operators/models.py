@@ -1,9 +1,9 @@
 """Clustering, projection and value models on Spark.
 
 * Standardisation: one aggregation of means and population deviations.
-* K-means: ``pyspark.ml.clustering.KMeans`` restarted from several seeds
-  (fitted concurrently, the cheapest kept), with clusters renumbered by one
-  centre coordinate so runs compare directly.
+* K-means: k-means++ starts settle on a bounded sample, and the best of them
+  on all rows; clusters are numbered by one centre coordinate so runs compare
+  directly.
 * PCA: the 5 x 5 covariance is aggregated on the executors; only that small
   matrix reaches the driver for the eigen-decomposition.
 * Least squares: centred cross-products are aggregated on the executors and
@@ -14,10 +14,8 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
-from pyspark.ml.clustering import KMeans, KMeansModel
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -31,12 +29,13 @@ ENGAGE_VIS_FEATURES = ["engagement_score", "visibility_score"]
 REGRESSION_FEATURES = ["popularity", "vote_count", "vote_average", "release_year", "runtime_final",
                        "visibility_score", "engagement_score", "audience_reception_score", "topic_diversity_score"]
 SEED = 42
-RESTARTS = 10
+RESTARTS = 30
 KMEANS_MAX_ITER = 300
 FOREST_TREES = 100
 # Spark's deepest supported tree; the forest is otherwise unlimited.
 FOREST_MAX_DEPTH = 30
-FOREST_MAX_BINS = 32
+# Candidate split points per feature; more follow the data more closely at the cost of memory.
+FOREST_MAX_BINS = 64
 
 
 # -- scaling ------------------------------------------------------------------------
@@ -70,50 +69,100 @@ def _assemble(df: DataFrame, cols: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol="features").transform(df)
 
 
-def fit_kmeans(df: DataFrame, cols: list[str], k: int, restarts: int = RESTARTS, seed: int = SEED) -> KMeansModel:
-    """The lowest-cost k-means model of ``restarts`` k-means|| starts (fitted concurrently)."""
-    return fit_kmeans_many(df, cols, [k], restarts, seed)[k]
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centre of each point (the first of equals) and the squared distance."""
+    d = ((points[:, None, :] - centres[None]) ** 2).sum(axis=2)
+    near = d.argmin(axis=1)
+    return near, d[np.arange(len(points)), near]
+
+
+def _spread_start(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++: each next centre is a point drawn in proportion to its squared distance to those chosen."""
+    centres = points[[rng.integers(len(points))]]
+    while len(centres) < k:
+        gap = _nearest(points, centres)[1]
+        pick = rng.choice(len(points), p=gap / gap.sum()) if gap.sum() > 0 else 0
+        centres = np.vstack([centres, points[pick]])
+    return centres
+
+
+def _moved(centres: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Centres at their members' means; one without members stays."""
+    return np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
+
+
+def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    for _ in range(KMEANS_MAX_ITER):
+        near, gap = _nearest(points, centres)
+        sums = np.stack([np.bincount(near, points[:, j], len(centres)) for j in range(points.shape[1])], axis=1)
+        new = _moved(centres, sums, np.bincount(near, minlength=len(centres)))
+        if np.array_equal(new, centres):
+            break
+        centres = new
+    return float(gap.sum()), centres
 
 
 def fit_kmeans_many(df: DataFrame, cols: list[str], ks, restarts: int = RESTARTS, seed: int = SEED,
-                    workers: int = 4) -> dict[int, KMeansModel]:
-    """For each k, the lowest-cost model of ``restarts`` seeds; all fits share one cached input.
+                    sample_rows: int = 10_000, finalists: int = 2) -> dict[int, tuple[np.ndarray, float]]:
+    """For each k: centres at a k-means fixed point over all rows of ``df``, and their inertia.
 
-    The fits are independent Spark jobs, submitted from a small thread pool so
-    the cluster stays busy while each job's driver-side steps run.
+    ``restarts`` k-means++ starts per k settle on a bounded sample (all rows of a
+    small table).  The best ``finalists`` of every k then go on over the whole
+    table, all of them in one aggregation per iteration.
     """
-    data = _assemble(df, cols).select("features").persist()
-    try:
-        def fit(job):
-            k, s = job
-            return k, KMeans(k=k, seed=s, maxIter=KMEANS_MAX_ITER, tol=0.0, initMode="k-means||",
-                             featuresCol="features").fit(data)
-        jobs = [(k, seed + i) for k in ks for i in range(restarts)]
-        with ThreadPoolExecutor(max_workers=min(len(jobs), workers)) as pool:
-            fitted = list(pool.map(fit, jobs))
-    finally:
-        data.unpersist()
-    best: dict[int, KMeansModel] = {}
-    for k, m in fitted:
-        if k not in best or m.summary.trainingCost < best[k].summary.trainingCost:
-            best[k] = m
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    share = min(1.0, 1.1 * sample_rows / max(1, data.count()))
+    picked = data.where(F.pmod(F.xxhash64(*cols), F.lit(1 << 30)) < int(share * (1 << 30)))
+    points = np.array(picked.orderBy(*cols).limit(sample_rows).collect(), float).reshape(-1, len(cols))
+    if not len(points):
+        return {k: (np.zeros((0, len(cols))), 0.0) for k in ks}
+    rng, models = np.random.default_rng(seed), []
+    for k in ks:
+        found = [_settle(points, _spread_start(points, k, rng)) for _ in range(restarts)]
+        models += [(k, c) for _, c in sorted(found, key=lambda f: f[0])[:finalists]]
+    centres = [c for _, c in models]
+
+    def partial(batches):
+        sums = [np.zeros((len(c), len(cols) + 2)) for c in centres]  # sums, members, squared distances
+        for pdf in batches:
+            x = pdf.to_numpy(float)
+            for s, c in zip(sums, centres, strict=True):
+                near, gap = _nearest(x, c)
+                for j, w in enumerate([*x.T, np.ones(len(x)), gap]):
+                    s[:, j] += np.bincount(near, w, len(c))
+        yield pd.DataFrame([(m, k, row.tolist()) for m, s in enumerate(sums) for k, row in enumerate(s)],
+                           columns=["model", "centre", "sums"])
+
+    for _ in range(KMEANS_MAX_ITER):
+        parts = data.mapInPandas(partial, "model int, centre int, sums array<double>")
+        total = [np.zeros((len(c), len(cols) + 2)) for c in centres]
+        added = parts.groupBy("model", "centre").agg(*[F.sum(F.col("sums")[j]).alias(f"s{j}") for j in range(len(cols) + 2)])
+        for r in added.collect():  # one row per centre
+            total[r.model][r.centre] = r[2:]
+        moved = [_moved(c, t[:, :-2], t[:, -2]) for c, t in zip(centres, total, strict=True)]
+        if all(np.allclose(a, b, rtol=0, atol=1e-12) for a, b in zip(moved, centres, strict=True)):
+            break
+        centres = moved
+    best: dict[int, tuple[np.ndarray, float]] = {}
+    for (k, _), c, t in zip(models, centres, total, strict=True):
+        if k not in best or t[:, -1].sum() < best[k][1]:
+            best[k] = c, float(t[:, -1].sum())
     return best
 
 
-def relabel_order(model: KMeansModel, axis: int) -> dict[int, int]:
-    """Old cluster index -> new index, numbering clusters by ascending centre coordinate ``axis``."""
-    centres = model.clusterCenters()
-    order = sorted(range(len(centres)), key=lambda i: (float(centres[i][axis]), i))
-    return {old: new for new, old in enumerate(order)}
+def fit_kmeans(df: DataFrame, cols: list[str], k: int, axis: int = 0) -> np.ndarray:
+    """The best k-means centres found, numbered by ascending coordinate ``axis``."""
+    centres = fit_kmeans_many(df, cols, [k])[k][0]
+    return centres[np.argsort(centres[:, axis], kind="stable")]
 
 
-def assign_clusters(df: DataFrame, model: KMeansModel, cols: list[str], mapping: dict[int, int],
-                    out: str) -> DataFrame:
-    pred = model.setPredictionCol("_c").transform(_assemble(df, cols))
-    expr = None
-    for old, new in mapping.items():
-        expr = F.when(F.col("_c") == old, new) if expr is None else expr.when(F.col("_c") == old, new)
-    return pred.withColumn(out, expr.cast("int")).drop("_c", "features")
+def assign_clusters(df: DataFrame, centres: np.ndarray, cols: list[str], out: str) -> DataFrame:
+    """Add the number of each row's nearest centre, the smaller number of equals."""
+    gaps = [sum((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(cols, centre, strict=True)) for centre in centres]
+    if not gaps:
+        return df.withColumn(out, F.lit(None).cast("int"))
+    nearest = F.array_min(F.array(*[F.struct(g.alias("gap"), F.lit(k).alias("k")) for k, g in enumerate(gaps)]))
+    return df.withColumn(out, nearest["k"])
 
 
 def inertia(assigned: DataFrame, cols: list[str], cluster: str) -> float:
@@ -175,7 +224,10 @@ def regression_features(df: DataFrame, features=REGRESSION_FEATURES) -> DataFram
 def split_flags(df: DataFrame, test: float = 0.2, seed: int = SEED) -> DataFrame:
     """``is_test``: the ``round(test * n)`` rows with the smallest seeded hash of title_id.
 
-    Membership depends only on the seed and title_id.  The cut is the exact
+    The order of the hashes depends only on the seed and title_id, so partitioning
+    and row order never matter.  The cut moves with the number of titles, which
+    keeps the share exact on small tables but lets titles near it change sides
+    when the catalog grows.  It is the exact
     interpolated quantile half-way between the k-th and (k+1)-th smallest hash,
     so exactly k rows fall below it (hashes are kept below 2^52, exact in a double).
     """

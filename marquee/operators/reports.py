@@ -206,8 +206,12 @@ def histograms(df: DataFrame, metrics: list[str], bins: int = 30) -> DataFrame:
                      F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     # One row per metric (a handful), so the range table is broadcast.
+    near = F.floor((F.col("v") - F.col("lo")) / width)
+    # Rounding can put a value beside an edge into the neighbouring bin, so the edges themselves decide.
+    exact = (near + F.when(F.col("v") < F.col("lo") + near * width, -1)
+             .when(F.col("v") >= F.col("lo") + (near + 1) * width, 1).otherwise(0))
     binned = long.join(F.broadcast(rng), "metric").select(
-        "metric", F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1, F.lit(bins)).alias("bin"))
+        "metric", F.greatest(F.lit(1), F.least(exact.cast("int") + 1, F.lit(bins))).alias("bin"))
     counts = binned.groupBy("metric", "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = rng.select("metric", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(counts, ["metric", "bin"], "left").select(

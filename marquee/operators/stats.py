@@ -2,13 +2,11 @@
 
 Statistics are aggregated on the executors and come back as a handful of
 numbers per group, which later steps use as literals ("stats join").  Groups
-are few (one per source, or the whole table), and that bound is checked.
+are few (one per source, or the whole table).
 
-Exact quantiles use Spark's ``percentile`` (exact, linear interpolation) while
-every group is small enough for one task to hold its distinct values.  For
-larger groups a sketch brackets the wanted rank and only the rows inside the
-bracket are resolved exactly, as (value, count) pairs, so heavy ties and hot
-groups stay cheap.
+Exact quantiles take one path at every size: a sketch brackets the wanted rank
+and only the rows inside the bracket are resolved exactly, as (value, count)
+pairs, so heavy ties and hot groups stay cheap.
 """
 
 from __future__ import annotations
@@ -16,14 +14,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Groups per statistic above which we refuse to inline statistics as literals.
-MAX_STAT_GROUPS = 10_000
-# Largest group for which Spark's exact ``percentile`` is used directly.
-EXACT_PERCENTILE_MAX_ROWS = 5_000_000
-# Sketch accuracy of the bracket for larger groups (rank error <= n / accuracy).
+# Sketch accuracy of a bracket (rank error <= n / accuracy).
 BRACKET_ACCURACY = 100_000
 
 
@@ -42,100 +36,65 @@ def group_values(df: DataFrame, aggs: dict, by: str | None = None) -> dict:
     """Run one aggregation per group and return {group: {name: value}}."""
     grouped = df.groupBy(by) if by else df.groupBy()
     cols = [expr.alias(name) for name, expr in aggs.items()]
-    rows = grouped.agg(*cols).limit(MAX_STAT_GROUPS + 1).collect()
-    if len(rows) > MAX_STAT_GROUPS:
-        raise ValueError(f"too many groups for a statistics lookup: > {MAX_STAT_GROUPS}")
+    rows = grouped.agg(*cols).collect()
     out = {}
     for r in rows:
         out[_group_key(r, by)] = {name: r[name] for name in aggs}
     return out
 
 
-def exact_quantiles(
-    df: DataFrame,
-    specs: list[QuantileSpec],
-    by: str | None = None,
-    exact_max_rows: int = EXACT_PERCENTILE_MAX_ROWS,
-    counts: dict | None = None,
-) -> dict:
+def exact_quantiles(df: DataFrame, specs: list[QuantileSpec], by: str | None = None, counts: dict | None = None,
+                    accuracy: int = BRACKET_ACCURACY) -> dict:
     """Exact quantiles with linear interpolation, NULLs skipped.
 
     Returns {group: {spec.name: value or None}}.  A group with no non-NULL value
     gives None.  ``counts`` ({group: {"n_<name>": non-NULL count}}) may be
     passed when an earlier aggregation already produced them, saving a pass.
+
+    A sketch brackets each wanted rank; the rows below a bracket are counted,
+    and those inside it resolved as (value, count) pairs, all specs at once.  A
+    bracket that misses its rank is tried again with a wider margin.
     """
     if not specs:
         return {}
     if counts is None:
         counts = group_values(df, {f"n_{s.name}": F.count(s.column) for s in specs}, by)
-    out = {g: {} for g in counts}
-    small = [s for s in specs if all((v[f"n_{s.name}"] or 0) <= exact_max_rows for v in counts.values())]
-    large = [s for s in specs if s not in small]
-    if small:
-        got = group_values(df, {s.name: F.percentile(F.col(s.column), s.prob) for s in small}, by)
-        for g, vals in got.items():
-            out.setdefault(g, {}).update(vals)
-    for s in large:
-        for g, v in _bracket_quantile(df, s, by, counts).items():
-            out.setdefault(g, {})[s.name] = v
+    out = {g: {s.name: None for s in specs} for g in counts}
+    # Wanted: per group and quantile, the 0-based rank with its fraction.
+    wanted = {(g, s.name): (v[f"n_{s.name}"] - 1) * s.prob for g, v in counts.items() for s in specs if v[f"n_{s.name}"]}
+    margin = 2.0 / accuracy
+    while wanted:
+        left = [s for s in specs if any(name == s.name for _, name in wanted)]
+        found = _between_brackets(df, left, by, margin, accuracy)
+        for (g, name), rank in list(wanted.items()):
+            ends = [next((v for v, first, last in found.get((g, name), ()) if first <= k < last), None)
+                    for k in (math.floor(rank), math.ceil(rank))]
+            if None not in ends:
+                out[g][name] = ends[0] + (rank - math.floor(rank)) * (ends[1] - ends[0])
+                del wanted[g, name]
+        margin *= 8
     return out
 
 
-def _bracket_quantile(df: DataFrame, spec: QuantileSpec, by: str | None, counts: dict) -> dict:
-    """Exact quantile per group for large groups, via a sketch bracket."""
-    col = F.col(spec.column)
-    eps = 2.0 / BRACKET_ACCURACY
-    lo_p, hi_p = max(spec.prob - eps, 0.0), min(spec.prob + eps, 1.0)
-    brackets = group_values(
-        df,
-        {"b": F.percentile_approx(col, F.array(F.lit(lo_p), F.lit(hi_p)), BRACKET_ACCURACY)},
-        by,
-    )
-    results = {}
-    lo_expr = _lookup(by, {g: (v["b"] or [None, None])[0] for g, v in brackets.items()}, "double")
-    hi_expr = _lookup(by, {g: (v["b"] or [None, None])[1] for g, v in brackets.items()}, "double")
-    below = group_values(df.where(col < lo_expr), {"below": F.count(F.lit(1))}, by)
-    inside = df.where(col.between(lo_expr, hi_expr)).groupBy(*([by] if by else []), spec.column).count()
-    w = Window.partitionBy(*([by] if by else [])).orderBy(spec.column)
-    ranked = inside.withColumn("_cum", F.sum("count").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    targets = {}
-    for g, v in counts.items():
-        n = v[f"n_{spec.name}"] or 0
-        if n == 0:
-            results[g] = None
-            continue
-        h = (n - 1) * spec.prob
-        base = (below.get(g) or {"below": 0})["below"]
-        targets[g] = (h, math.floor(h), math.ceil(h), base)
-    if not targets:
-        return results
-    # Keep only the bracket rows that hold one of the two target ranks.
-    k_lo = _lookup(by, {g: t[1] - t[3] for g, t in targets.items()}, "bigint")
-    k_hi = _lookup(by, {g: t[2] - t[3] for g, t in targets.items()}, "bigint")
-    start = F.col("_cum") - F.col("count")
-    hit = ((start <= k_lo) & (k_lo < F.col("_cum"))) | ((start <= k_hi) & (k_hi < F.col("_cum")))
-    rows = ranked.where(hit).select(*([by] if by else []), spec.column, "_cum", "count").collect()
-    by_group: dict = {}
-    for r in rows:
-        by_group.setdefault(_group_key(r, by), []).append(r)
-    for g, (h, k1, k2, base) in targets.items():
-        vals = {}
-        for r in by_group.get(g, []):
-            s0 = base + r["_cum"] - r["count"]
-            for k in (k1, k2):
-                if s0 <= k < base + r["_cum"]:
-                    vals[k] = r[spec.column]
-        if k1 in vals and k2 in vals:
-            results[g] = vals[k1] + (h - k1) * (vals[k2] - vals[k1])
-        else:
-            # The sketch missed its guarantee; resolve this group directly.
-            sub = df.where(_group_filter(by, g)) if by else df
-            results[g] = sub.agg(F.percentile(col, spec.prob)).first()[0]
-    return results
-
-
-def _group_filter(by: str, g) -> Column:
-    return F.col(by).isNull() if g is None else (F.col(by) == F.lit(g))
+def _between_brackets(df: DataFrame, specs: list[QuantileSpec], by: str | None, margin: float, accuracy: int) -> dict:
+    """{(group, spec name): [(value, first rank, rank after the last)]} for values near each quantile."""
+    ends = group_values(df, {s.name: F.percentile_approx(
+        F.col(s.column), F.array(F.lit(max(s.prob - margin, 0.0)), F.lit(min(s.prob + margin, 1.0))), accuracy)
+        for s in specs}, by)
+    low, high = ({s.name: _lookup(by, {g: v[s.name] and v[s.name][k] for g, v in ends.items()}, "double") for s in specs}
+                 for k in (0, 1))
+    below = group_values(df, {s.name: F.count_if(F.col(s.column) < low[s.name]) for s in specs}, by)
+    key = F.col(by) if by else F.lit(None).cast("string")
+    near = df.select(key.alias("g"), F.explode(F.array(*[F.when(
+        F.col(s.column).between(low[s.name], high[s.name]),
+        F.struct(F.lit(s.name).alias("name"), F.col(s.column).cast("double").alias("v"))) for s in specs])).alias("x"))
+    rows = near.where("x is not null").groupBy("g", "x.name", "x.v").count()
+    found: dict = {}
+    for r in rows.orderBy("g", "name", "v").toLocalIterator():  # a share of 4 / accuracy of the rows, ties once
+        ranks = found.setdefault((r.g, r.name), [])
+        first = ranks[-1][2] if ranks else below[r.g][r.name]
+        ranks.append((r.v, first, first + r["count"]))
+    return found
 
 
 def _lookup(by: str | None, mapping: dict, dtype: str) -> Column:

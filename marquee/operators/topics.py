@@ -1,7 +1,7 @@
 """Theme tagging from a keyword lexicon, and the dashboard's serving table.
 
 The lexicon is a small lookup (tens of topics, about a hundred keywords); it
-is read once, its size checked, and turned into plain ``contains`` tests, so
+is read once and turned into plain ``contains`` tests, so
 tagging is a narrow, code-generated projection over the catalog.
 """
 
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import NO_TOPIC, clean_text, split_trimmed, strip_ws, title_case_topic
 
-MAX_LEXICON_KEYWORDS = 50_000
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -27,11 +25,8 @@ class Lexicon:
 
 
 def load_lexicon(lexicon: DataFrame) -> Lexicon:
-    """Topics in ``topic_order`` with their lower-cased keywords (size checked)."""
-    rows = (lexicon.select("topic", "topic_order", F.lower("keyword").alias("keyword")).distinct()
-            .limit(MAX_LEXICON_KEYWORDS + 1).collect())
-    if len(rows) > MAX_LEXICON_KEYWORDS:
-        raise ValueError(f"topic lexicon larger than {MAX_LEXICON_KEYWORDS} keywords")
+    """Topics in ``topic_order`` with their lower-cased keywords."""
+    rows = lexicon.select("topic", "topic_order", F.lower("keyword").alias("keyword")).distinct().collect()
     order: dict[str, int] = {}
     words: dict[str, list[str]] = {}
     for r in rows:

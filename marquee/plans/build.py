@@ -3,7 +3,7 @@
 Every function takes ``(spark, base)``, where ``base`` holds the landed
 tables (``listing_pages``, ``title_details``, ``show_pages`` and the
 lookups), and returns a DataFrame.  Shared stages are written once per
-application through :mod:`marquee.plans.store`.
+state of the input through :mod:`marquee.plans.store`.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
 from marquee.operators import cleaning, scoring
-from marquee.plans.store import output_path, stage
+from marquee.plans.store import stage, table_root
 from marquee.sources import feeds
 from marquee.sources.keyed_store import DetailStore, current_detail_columns
 from marquee.sources.tables import read_table
@@ -48,13 +48,13 @@ def attach_details(spark: SparkSession, base: str) -> DataFrame:
 
 
 def raw_listing(spark: SparkSession, base: str) -> DataFrame:
-    """The raw listing table, written once per application."""
+    """The raw listing table, written once per state of the input."""
     return stage(spark, base, "raw_listing", lambda: feeds.ingest_listing_feed(
         _t(spark, base, "listing_pages"), _t(spark, base, "title_details"), _t(spark, base, "genre_lists")))
 
 
 def raw_show(spark: SparkSession, base: str) -> DataFrame:
-    """The raw show table, written once per application."""
+    """The raw show table, written once per state of the input."""
     return stage(spark, base, "raw_show", lambda: feeds.ingest_show_feed(_t(spark, base, "show_pages")))
 
 
@@ -76,9 +76,8 @@ def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def upsert_title_details(spark: SparkSession, base: str) -> DataFrame:
     """Detail fetches merged into a persistent current-detail table keyed by (content_type, id)."""
-    store = DetailStore(spark, output_path(spark, base, "current_details"))
-    if store.version() == 0:
-        store.apply(_t(spark, base, "title_details"))
+    store = DetailStore(spark, f"{table_root(spark, base)}/current_details")
+    store.apply(_t(spark, base, "title_details"))
     return store.current().select(*current_detail_columns())
 
 
@@ -132,7 +131,7 @@ def _merged(spark, base):
 
 
 def catalog(spark: SparkSession, base: str) -> DataFrame:
-    """The catalog: one scored row per title_id, written once per application."""
+    """The catalog: one scored row per title_id, written once per state of the input."""
     def build():
         merged = stage(spark, base, "merged", lambda: _merged(spark, base))
         return cat.rescore_catalog(merged).select(*cat.CATALOG_COLUMNS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml.clustering import KMeansModel
+import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from marquee.operators import models as M
 from marquee.operators import reports as R
 from marquee.operators import topics as T
 from marquee.plans.build import catalog
-from marquee.plans.store import _STAGES, _key, output_path, stage
+from marquee.plans.store import finished, output_path, stage
 from marquee.plans.themes import lexicon, tagged
 
 Z_CLUSTER = [f"z_{c}" for c in M.CLUSTER_FEATURES]
@@ -26,18 +26,18 @@ Z_ENGAGE = [f"z_{c}" for c in M.ENGAGE_VIS_FEATURES]
 ELBOW_KS = range(2, 11)
 CONTENT_K = 5
 ENGAGE_K = 4
+THEME_FOREST_DEPTH = 10
 
 
 def _cat_tagged(spark, base):
     return catalog(spark, base).join(tagged(spark, base).drop("overview_lower"), "title_id")
 
 
-def _saved(spark, base, name):
-    return _STAGES.setdefault(_key(spark, base), {}).get(f"model:{name}")
-
-
-def _mark(spark, base, name, path):
-    _STAGES.setdefault(_key(spark, base), {})[f"model:{name}"] = path
+def _fitted(spark, path, fit) -> None:
+    """Run ``fit``, which saves a model under ``path``, unless an earlier run finished doing so."""
+    if not finished(spark, f"{path}_saved"):
+        fit()
+        _save_json(spark, f"{path}_saved", path)
 
 
 def _save_json(spark, path, obj):
@@ -52,14 +52,13 @@ def _load_json(spark, path):
 
 def _scaler(spark, base, name, df, features):
     path = output_path(spark, base, f"models/{name}_scaler")
-    if _saved(spark, base, f"{name}_scaler") is None:
+    if not finished(spark, path):
         _save_json(spark, path, M.scaler_stats(df, features))
-        _mark(spark, base, f"{name}_scaler", path)
     return _load_json(spark, path)
 
 
 def scaled(spark: SparkSession, base: str) -> DataFrame:
-    """z-scores of the five clustering features, written once per application."""
+    """z-scores of the five clustering features, written once per state of the input."""
     def build():
         df = _cat_tagged(spark, base)
         st = _scaler(spark, base, "content", df, M.CLUSTER_FEATURES)
@@ -81,25 +80,20 @@ def _engage_scaled(spark, base):
 
 
 def _kmeans(spark, base, name, df, cols, k, axis):
-    """Fit (once) and save a k-means model with its renumbering; return (model, mapping)."""
+    """Fit k-means centres once, save them, and return them as saved."""
     path = output_path(spark, base, f"models/{name}_kmeans")
-    if _saved(spark, base, name) is None:
-        model = M.fit_kmeans(df, cols, k)
-        model.write().overwrite().save(path)
-        _save_json(spark, path + "_order", {str(a): b for a, b in M.relabel_order(model, axis).items()})
-        _mark(spark, base, name, path)
-    model = KMeansModel.load(path)
-    mapping = {int(a): b for a, b in _load_json(spark, path + "_order").items()}
-    return model, mapping
+    if not finished(spark, path):
+        _save_json(spark, path, M.fit_kmeans(df, cols, k, axis).tolist())
+    return np.array(_load_json(spark, path))
 
 
 def content_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Five k-means clusters on the scaled features, numbered by ascending value centre."""
     def build():
         z = scaled(spark, base)
-        model, mapping = _kmeans(spark, base, "content", z, Z_CLUSTER, CONTENT_K, Z_CLUSTER.index(
+        centres = _kmeans(spark, base, "content", z, Z_CLUSTER, CONTENT_K, Z_CLUSTER.index(
             "z_business_value_score"))
-        return M.assign_clusters(z, model, Z_CLUSTER, mapping, "kmeans_cluster").select("title_id", "kmeans_cluster")
+        return M.assign_clusters(z, centres, Z_CLUSTER, "kmeans_cluster").select("title_id", "kmeans_cluster")
     return stage(spark, base, "content_clusters", build)
 
 
@@ -107,8 +101,8 @@ def engagement_visibility_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Four k-means clusters on scaled engagement and visibility, numbered by engagement centre."""
     def build():
         z = _engage_scaled(spark, base)
-        model, mapping = _kmeans(spark, base, "engage_vis", z, Z_ENGAGE, ENGAGE_K, 0)
-        return M.assign_clusters(z, model, Z_ENGAGE, mapping, "engage_vis_cluster").select(
+        centres = _kmeans(spark, base, "engage_vis", z, Z_ENGAGE, ENGAGE_K, 0)
+        return M.assign_clusters(z, centres, Z_ENGAGE, "engage_vis_cluster").select(
             "title_id", "engage_vis_cluster")
     return stage(spark, base, "engage_clusters", build)
 
@@ -116,7 +110,7 @@ def engagement_visibility_clusters(spark: SparkSession, base: str) -> DataFrame:
 def kmeans_elbow(spark: SparkSession, base: str) -> DataFrame:
     """K-means inertia for k = 2..10 on the scaled clustering features."""
     z = scaled(spark, base)
-    rows = [(k, float(M.fit_kmeans(z, Z_CLUSTER, k).summary.trainingCost)) for k in ELBOW_KS]
+    rows = [(k, inertia) for k, (_, inertia) in M.fit_kmeans_many(z, Z_CLUSTER, ELBOW_KS).items()]
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
@@ -182,7 +176,7 @@ def cluster_profile(spark: SparkSession, base: str) -> DataFrame:
 # -- value models --------------------------------------------------------------------
 
 def features(spark: SparkSession, base: str) -> DataFrame:
-    """Regression feature table, written once per application."""
+    """Regression feature table, written once per state of the input."""
     return stage(spark, base, "features", lambda: M.regression_features(_cat_tagged(spark, base)))
 
 
@@ -216,10 +210,8 @@ def linear_value_model(spark: SparkSession, base: str) -> DataFrame:
 def forest_model(spark: SparkSession, base: str) -> RandomForestRegressionModel:
     """The fitted forest, trained once and saved; every caller gets the reloaded model."""
     path = output_path(spark, base, "models/forest")
-    if _saved(spark, base, "forest") is None:
-        train, _ = _train_test(spark, base)
-        M.fit_forest(train, M.REGRESSION_FEATURES).write().overwrite().save(path)
-        _mark(spark, base, "forest", path)
+    _fitted(spark, path, lambda: M.fit_forest(_train_test(spark, base)[0], M.REGRESSION_FEATURES).write().overwrite()
+            .save(path))
     return RandomForestRegressionModel.load(path)
 
 
@@ -272,3 +264,33 @@ def value_model_training(spark: SparkSession, base: str) -> DataFrame:
     feature_importance(spark, base).write.mode("overwrite").parquet(
         output_path(spark, base, "feature_importance"))
     return regression_metrics(spark, base)
+
+
+def theme_value_model(spark: SparkSession, base: str) -> DataFrame:
+    """Business value modelled with the theme flags as further features, for every catalog title.
+
+    Returns each title's split, label and both predictions.  Test metrics, the
+    ten largest importances and the forest's predictions beside the catalog are
+    written to the job's output folder.
+    """
+    themes = [T.topic_column(t) for t in lexicon(spark, base).names]
+    columns = [*M.REGRESSION_FEATURES, *themes]
+    flags = tagged(spark, base).select("title_id", *[F.col(c).cast("double").alias(c) for c in themes])
+
+    def build():
+        rows = features(spark, base).join(flags, "title_id").join(split(spark, base), "title_id")
+        train = rows.where(~F.col("is_test"))
+        intercept, beta = M.fit_least_squares(train, columns)
+        forest = M.fit_forest(train, columns, depth=THEME_FOREST_DEPTH)
+        spark.createDataFrame(M.importance_table(forest, columns)[:10], "rank int, feature string, importance double") \
+            .write.mode("overwrite").parquet(output_path(spark, base, "theme_model/importances"))
+        rows = rows.withColumn("predicted_linear", M.linear_prediction(columns, intercept, beta))
+        return M.forest_prediction(rows, forest, columns, "predicted_forest").select(
+            "title_id", "is_test", "label", "predicted_linear", "predicted_forest")
+
+    out = stage(spark, base, "theme_value_model", build)
+    M.regression_metrics(out.where("is_test"), "label", {"linear": "predicted_linear", "forest": "predicted_forest"}) \
+        .write.mode("overwrite").parquet(output_path(spark, base, "theme_model/metrics"))
+    catalog(spark, base).join(out.select("title_id", "predicted_forest"), "title_id") \
+        .write.mode("overwrite").parquet(output_path(spark, base, "theme_model/catalog"))
+    return out

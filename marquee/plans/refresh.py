@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators import reports as R
 from marquee.operators.catalog import CATALOG_COLUMNS
 from marquee.plans import build, modeling, reports, themes
-from marquee.plans.store import output_path
+from marquee.plans.store import output_path, stage, stage_root, stages_in
 from marquee.sources.csv_io import read_csv, write_csv
 
 EXPORT_TYPES = ["movie"]
@@ -40,43 +40,25 @@ def catalog_csv_roundtrip(spark: SparkSession, base: str, path: str | None = Non
     return read_csv(spark, path, _csv_schema(cat))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def end_to_end_refresh(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Refresh every stage from the landed feeds, in dependency order, and report rows written.
 
-    Each stage writes its table under ``run_dir``; a stage whose table is
-    already committed (its ``_SUCCESS`` marker exists) is skipped, so rerunning
-    after a failure resumes at the first unfinished stage and leaves finished
-    outputs intact.
+    Each stage writes its table under ``run_dir`` (by default the stage folder
+    of the present input) and reads those of the stages before it from there.
+    Finished tables are kept, so a run that follows a stop, also in another
+    application, resumes at the first unfinished stage.
     """
-    run_dir = (run_dir or output_path(spark, base, "refresh")).rstrip("/")
-    stages = [
-        ("raw_listing", lambda: build.raw_listing(spark, base)),
-        ("raw_show", lambda: build.raw_show(spark, base)),
-        ("catalog", lambda: build.catalog(spark, base)),
-        ("serving", lambda: themes.serving(spark, base)),
-        ("clustered", lambda: modeling.clustered(spark, base)),
-        ("predictions", lambda: modeling.predict_value(spark, base)),
-    ]
-    counts = []
-    for name, make in stages:
-        path = f"{run_dir}/{name}"
-        if not _exists(spark, f"{path}/_SUCCESS"):
-            make().write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    rep = f"{run_dir}/reports"
-    if not _exists(spark, f"{rep}/_SUCCESS"):
-        spark.read.parquet(f"{run_dir}/catalog").createOrReplaceTempView("titles")
-        sizes = []
-        for n, sql in reports.SQL_REPORTS.items():
-            out = f"{run_dir}/report_tables/{n}"
-            spark.sql(sql.format(table="titles")).write.mode("overwrite").parquet(out)
-            sizes.append((n, spark.read.parquet(out).count()))
-        spark.createDataFrame(sizes, "report string, rows bigint").write.mode("overwrite").parquet(rep)
-    counts.append(("reports", int(spark.read.parquet(rep).agg(F.sum("rows")).first()[0] or 0)))
+    run_dir = (run_dir or stage_root(spark, base)).rstrip("/")
+    stages = {
+        "raw_listing": build.raw_listing,
+        "raw_show": build.raw_show,
+        "catalog": build.catalog,
+        "serving": themes.serving,
+        "clustered": modeling.clustered,
+        "predictions": modeling.predict_value,
+    }
+    with stages_in(base, run_dir):
+        counts = [(name, job(spark, base).count()) for name, job in stages.items()]
+        written = stage(spark, base, "reports", lambda: reports.sql_insight_reports(spark, base))
+        counts.append(("reports", int(written.agg(F.sum("rows")).first()[0] or 0)))
     return spark.createDataFrame(counts, "stage string, rows bigint")

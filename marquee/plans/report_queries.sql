@@ -58,12 +58,11 @@ WITH v AS (
 r AS (SELECT metric, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
       FROM v WHERE x IS NOT NULL AND NOT isnan(x) GROUP BY metric),
-b AS (SELECT v.metric, least(CAST(floor((x - lo) / ((hi - lo) / 30.0)) AS INTEGER) + 1, 30) AS bin
-      FROM v JOIN r USING (metric) WHERE x IS NOT NULL AND NOT isnan(x)),
-g AS (SELECT metric, lo, hi, CAST(unnest(range(1, 31)) AS INTEGER) AS bin FROM r)
-SELECT g.metric, g.bin, lo + (g.bin - 1) * ((hi - lo) / 30.0) AS bin_start, lo + g.bin * ((hi - lo) / 30.0) AS bin_end,
-       CAST(count(b.bin) AS BIGINT) AS count
-FROM g LEFT JOIN b ON b.metric = g.metric AND b.bin = g.bin GROUP BY g.metric, g.bin, lo, hi
+g AS (SELECT metric, lo, hi, (hi - lo) / 30.0 AS w, CAST(unnest(range(1, 31)) AS INTEGER) AS bin FROM r)
+SELECT g.metric, g.bin, lo + (g.bin - 1) * w AS bin_start, lo + g.bin * w AS bin_end, CAST(count(x) AS BIGINT) AS count
+FROM g LEFT JOIN v ON v.metric = g.metric AND NOT isnan(x) AND (x >= lo + (g.bin - 1) * w OR g.bin = 1)
+     AND (x < lo + g.bin * w OR g.bin = 30)
+GROUP BY g.metric, g.bin, lo, w
 -- name: kpi_summary
 SELECT COUNT(*) AS total_titles, AVG(popularity) AS avg_popularity, AVG(vote_average) AS avg_rating,
        AVG(business_value_score) AS avg_business_value, AVG(visibility_score) AS avg_visibility,

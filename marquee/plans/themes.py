@@ -30,7 +30,7 @@ def stop_words(spark: SparkSession, base: str) -> list[str]:
 
 
 def serving(spark: SparkSession, base: str) -> DataFrame:
-    """The serving table (one row per title), written once per application."""
+    """The serving table (one row per title), written once per state of the input."""
     return stage(spark, base, "serving", lambda: T.serving_columns(catalog(spark, base), lexicon(spark, base)))
 
 
@@ -40,7 +40,7 @@ def serving_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tagged(spark: SparkSession, base: str) -> DataFrame:
-    """Theme flags and diversity per title, written once per application."""
+    """Theme flags and diversity per title, written once per state of the input."""
     return stage(spark, base, "tagged", lambda: T.tag_topics(catalog(spark, base), lexicon(spark, base)))
 
 
@@ -210,8 +210,6 @@ def search_titles(spark: SparkSession, base: str) -> DataFrame:
         F.min(F.struct(F.coalesce(F.col("_df"), F.lit(0)).alias("_df"), F.col("gram").alias("gram"))).alias("_r"))
     probe = rare.select("request_id", "_q", F.col("_r.gram").alias("gram"), F.col("_r._df").alias("_df"))
     probe = probe.where(F.col("_df") > 0)
-    cand = post.join(F.broadcast(probe.select("request_id", "_q", "gram"))
-                     if probe.count() <= S.BROADCAST_QUERY_ROWS else probe.select("request_id", "_q", "gram"),
-                     "gram")
+    cand = post.join(probe.select("request_id", "_q", "gram"), "gram")
     hits = cand.join(cat, "title_id").where(F.col("_lt").contains(F.col("_q")))
     return hits.select("request_id", "title_id", "title")

@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import blank_to_null, is_blank, join_non_empty, strict_date, strip_html
 
-# A genre lookup larger than this is joined instead of inlined as a literal map.
-MAX_INLINE_LOOKUP = 100_000
-
 LISTING_SOURCE = "listing"
 SHOW_SOURCE = "show"
 
@@ -86,9 +83,12 @@ def rank_by_page(df: DataFrame, partition: str | None = None, page: str = "page"
 # Listing feed
 # ---------------------------------------------------------------------------
 
-def listing_entries(pages: DataFrame) -> DataFrame:
-    """One row per result entry of every landed listing page, with its 1-based position."""
-    exploded = distinct_landings(pages).select(
+def listing_entries(pages: DataFrame, copies: bool = False) -> DataFrame:
+    """One row per result entry of every landed listing page, with its 1-based position.
+
+    ``copies`` keeps those of re-landed pages, for steps that ignore them, and saves a shuffle of whole pages.
+    """
+    exploded = (pages if copies else distinct_landings(pages)).select(
         "request_id", "content_type", "page", "fetched_at",
         F.posexplode("results").alias("_pos", "_e"),
     )
@@ -110,11 +110,9 @@ def genre_dimension(genre_lists: DataFrame) -> DataFrame:
     )
 
 
-def genre_map_column(dimension: DataFrame) -> Column | None:
-    """The genre dimension as a literal map, or None when it is too large to inline."""
-    rows = dimension.limit(MAX_INLINE_LOOKUP + 1).collect()
-    if len(rows) > MAX_INLINE_LOOKUP:
-        return None
+def genre_map_column(dimension: DataFrame) -> Column:
+    """The genre dimension, a lookup of fixed size, as a literal map."""
+    rows = dimension.collect()
     if not rows:
         return F.create_map().cast("map<int,string>")
     return F.map_from_arrays(
@@ -134,22 +132,8 @@ def _names_from_ids(ids: Column, genre_map: Column) -> Column:
 
 def resolve_genre_ids(entries: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each entry's genre ids mapped, in order, to names; a miss gives ``unknown_<id>``."""
-    gmap = genre_map_column(dimension)
-    if gmap is not None:
-        return entries.select(
-            "request_id", "position", "content_type", "id",
-            _names_from_ids(F.col("genre_ids"), gmap).alias("genre_names_from_ids"),
-        )
-    # Large lookup: explode, join, and regroup per entry in id order.
-    ex = entries.select("request_id", "position", "content_type", "id",
-                        F.posexplode_outer("genre_ids").alias("_i", "_gid"))
-    j = ex.join(dimension.withColumnRenamed("genre_id", "_gid").withColumn("_hit", F.lit(True)), "_gid", "left")
-    name = F.when(F.col("_hit"), F.col("name")).otherwise(
-        F.concat(F.lit("unknown_"), F.coalesce(F.col("_gid").cast("string"), F.lit("null"))))
-    g = j.groupBy("request_id", "position", "content_type", "id").agg(
-        F.array_sort(F.collect_list(F.when(F.col("_i").isNotNull(), F.struct("_i", name.alias("n"))))).alias("_l"))
-    return g.select("request_id", "position", "content_type", "id",
-                    F.transform("_l", lambda s: s["n"]).alias("genre_names_from_ids"))
+    names = _names_from_ids(F.col("genre_ids"), genre_map_column(dimension))
+    return entries.select("request_id", "position", "content_type", "id", names.alias("genre_names_from_ids"))
 
 
 def current_details(details: DataFrame) -> DataFrame:
@@ -167,9 +151,10 @@ def current_details(details: DataFrame) -> DataFrame:
 
 def attach_details(entries: DataFrame, details: DataFrame) -> DataFrame:
     """Listing entries that have a detail record, with the request and time of the current one."""
-    cur = current_details(details).select(
-        "content_type", "id", F.col("request_id").alias("detail_request_id"),
-        F.col("fetched_at").alias("detail_fetched_at"))
+    latest = F.max(F.struct("fetched_at", "request_id"))
+    cur = details.groupBy("content_type", "id").agg(latest.alias("_b")).select(
+        "content_type", "id", F.col("_b.request_id").alias("detail_request_id"),
+        F.col("_b.fetched_at").alias("detail_fetched_at"))
     return entries.join(cur, ["content_type", "id"], "inner").select(
         "request_id", "position", "content_type", "id", "detail_request_id", "detail_fetched_at")
 
@@ -178,16 +163,12 @@ def _title_else_name() -> Column:
     return F.coalesce(blank_to_null(F.col("title")), F.col("name"))
 
 
-def _safe_join(arr: Column) -> Column:
-    return join_non_empty(arr, ", ")
-
-
 def flatten_listing(entries_with_detail: DataFrame, genre_map: Column) -> DataFrame:
     """Map one listing entry plus its detail (columns prefixed ``d_``) to a raw title row."""
     d_genres = F.filter(F.transform(F.coalesce(F.col("d_genres"), F.array()), lambda g: g["name"]),
                         lambda n: n.isNotNull() & (n != ""))
     resolved = _names_from_ids(F.col("genre_ids"), genre_map)
-    genre_names = _safe_join(F.when(F.size(d_genres) > 0, d_genres).otherwise(resolved))
+    genre_names = join_non_empty(F.when(F.size(d_genres) > 0, d_genres).otherwise(resolved), ", ")
     origin = F.when(F.size(F.coalesce(F.col("d_origin_country"), F.array())) > 0, F.col("d_origin_country")) \
         .otherwise(F.col("origin_country"))
     date_text = F.coalesce(blank_to_null(F.col("release_date")), F.col("first_air_date"))
@@ -195,7 +176,7 @@ def flatten_listing(entries_with_detail: DataFrame, genre_map: Column) -> DataFr
     def names(col: str, field: str) -> Column:
         vals = F.filter(F.transform(F.coalesce(F.col(col), F.array()), lambda s: s[field]),
                         lambda n: n.isNotNull() & (n != ""))
-        return _safe_join(vals)
+        return join_non_empty(vals, ", ")
 
     release = strict_date(date_text)
     return entries_with_detail.select(
@@ -209,7 +190,7 @@ def flatten_listing(entries_with_detail: DataFrame, genre_map: Column) -> DataFr
         release.alias("release_date"),
         F.year(release).alias("release_year"),
         "overview", "adult",
-        _safe_join(origin).alias("origin_country"),
+        join_non_empty(origin, ", ").alias("origin_country"),
         F.col("d_status").alias("status"),
         F.col("d_runtime").alias("runtime"),
         F.col("d_number_of_seasons").alias("number_of_seasons"),
@@ -226,14 +207,12 @@ def flatten_listing(entries_with_detail: DataFrame, genre_map: Column) -> DataFr
 
 def ingest_listing_feed(pages: DataFrame, details: DataFrame, genre_lists: DataFrame) -> DataFrame:
     """Raw listing table: one row per (content_type, id) that has a detail and a title."""
-    entries = listing_entries(pages)
+    entries = listing_entries(pages, copies=True)
     first = first_per_key(entries, ["content_type", "id"], ["page", "position", "request_id"])
     cur = current_details(details)
     cur = cur.select("content_type", "id", *[F.col(c).alias(f"d_{c}") for c in DETAIL_FIELDS])
     joined = first.join(cur, ["content_type", "id"], "inner")
     gmap = genre_map_column(genre_dimension(genre_lists))
-    if gmap is None:
-        raise ValueError("genre lookup too large to inline")
     flat = flatten_listing(joined, gmap).where(~is_blank(F.col("title")))
     ranked = rank_by_page(flat, "content_type")
     return ranked.select(*RAW_LISTING_COLUMNS)
@@ -247,9 +226,12 @@ SHOW_FIELDS = ["id", "name", "genres", "language", "rating", "premiered", "summa
                "runtime", "averageRuntime", "network", "webChannel", "officialSite", "externals"]
 
 
-def show_elements(show_pages: DataFrame) -> DataFrame:
-    """One row per show of every successful (status 200) landed page, with its position."""
-    ok = distinct_landings(show_pages).where(F.col("status_code") == 200)
+def show_elements(show_pages: DataFrame, copies: bool = False) -> DataFrame:
+    """One row per show of every successful (status 200) landed page, with its position.
+
+    ``copies`` keeps those of re-landed pages, as in :func:`listing_entries`.
+    """
+    ok = (show_pages if copies else distinct_landings(show_pages)).where(F.col("status_code") == 200)
     ex = ok.select("request_id", "page", "fetched_at", F.posexplode("shows").alias("_pos", "_s"))
     return ex.select("request_id", "page", "fetched_at",
                      (F.col("_pos") + 1).cast("int").alias("position"),
@@ -279,7 +261,7 @@ def flatten_show(elements: DataFrame) -> DataFrame:
 
 def ingest_show_feed(show_pages: DataFrame) -> DataFrame:
     """Raw show table: one row per show id with a name, HTML stripped from summaries."""
-    first = first_per_key(show_elements(show_pages), ["id"], ["page", "position", "request_id"])
+    first = first_per_key(show_elements(show_pages, copies=True), ["id"], ["page", "position", "request_id"])
     flat = flatten_show(first).where(~is_blank(F.col("title")))
     return rank_by_page(flat).select(*RAW_SHOW_COLUMNS)
 

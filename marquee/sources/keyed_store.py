@@ -2,7 +2,7 @@
 
 Layout under ``root``::
 
-    v=000001/ledger/    fetches first seen in this version (one row per request_id)
+    v=000001/ledger/    request_ids first seen in this version
     v=000001/current/   one row per (content_type, id): the winning fetch and fetch_count
     v=000002/...
 
@@ -71,15 +71,20 @@ class DetailStore:
         return self.spark.read.parquet(*paths)
 
     def apply(self, batch: DataFrame) -> int:
-        """Merge one batch of detail fetches; returns the new version number."""
+        """Merge one batch of detail fetches; returns the version in force.
+
+        A batch without new request_ids writes nothing.
+        """
         fetches = batch.dropDuplicates(["request_id"])
         ledger = self.ledger()
         if ledger is not None:
             fetches = fetches.join(ledger.select("request_id"), "request_id", "left_anti")
         v = self.version() + 1
         vdir = f"{self.root}/v={v:06d}"
-        fetches.select(*_fetch_columns()).write.mode("overwrite").parquet(f"{vdir}/ledger")
-        new = self.spark.read.parquet(f"{vdir}/ledger")
+        fetches.select("request_id").write.mode("overwrite").parquet(f"{vdir}/ledger")
+        if v > 1 and self.spark.read.parquet(f"{vdir}/ledger").isEmpty():
+            return v - 1
+        new = fetches.select(*_fetch_columns())
         payload = DETAIL_FIELDS
         incoming = new.groupBy(*KEY).agg(
             F.max(F.struct("fetched_at", "request_id", F.struct(*payload).alias("_row"))).alias("_b"),

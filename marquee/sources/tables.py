@@ -49,6 +49,7 @@ TOPIC_LEXICON_DDL = "topic string, keyword string, topic_order int"
 STOP_WORDS_DDL = "word string"
 SYNOPSIS_REQUESTS_DDL = "query_id bigint, submitted_at timestamp, synopsis string, content_type string, top_n int"
 TITLE_REQUESTS_DDL = "request_id bigint, requested_at timestamp, title string"
+PARTNER_VIEWING_DDL = "row_id bigint, reported_at timestamp, imdb_id string, watch_hours double"
 
 SCHEMAS = {
     "listing_pages": LISTING_PAGES_DDL,
@@ -60,6 +61,7 @@ SCHEMAS = {
     "stop_words": STOP_WORDS_DDL,
     "synopsis_requests": SYNOPSIS_REQUESTS_DDL,
     "title_requests": TITLE_REQUESTS_DDL,
+    "partner_viewing": PARTNER_VIEWING_DDL,
 }
 
 

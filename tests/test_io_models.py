@@ -64,8 +64,7 @@ def test_kmeans_recovers_planted_clusters(spark):
     centres = np.array([[0, 0], [10, 10], [0, 10]])
     pts = np.vstack([c + rng.normal(scale=0.5, size=(40, 2)) for c in centres])
     df = spark.createDataFrame([(float(a), float(b), i // 40) for i, (a, b) in enumerate(pts)], "x double, y double, truth int")
-    model = M.fit_kmeans(df, ["x", "y"], 3, restarts=3)
-    out = M.assign_clusters(df, model, ["x", "y"], M.relabel_order(model, 0), "c")
+    out = M.assign_clusters(df, M.fit_kmeans(df, ["x", "y"], 3), ["x", "y"], "c")
     pairs = out.groupBy("truth").agg(F.count_distinct("c").alias("n")).collect()
     assert all(r["n"] == 1 for r in pairs)
     assert out.select("c").distinct().count() == 3

@@ -36,19 +36,30 @@ def test_correlation_against_numpy(spark):
     assert got[("a", "c")] is None and got[("c", "c")] is None
 
 
-def test_exact_quantiles_bracket_path_equals_percentile(spark):
+def test_exact_quantiles_equal_numpy(spark):
     rng = np.random.default_rng(3)
     vals = [float(v) for v in rng.integers(0, 40, size=3000)] + [7.0] * 1500 + [None] * 10
-    df = spark.createDataFrame([(v, "a" if i % 3 else "b") for i, v in enumerate(vals)], "v double, g string")
+    df = spark.createDataFrame([(v, "a" if i % 3 else "b") for i, v in enumerate(vals)] + [(None, None)],
+                               "v double, g string")
     specs = [QuantileSpec(f"q{p}", "v", p) for p in (0.0, 0.25, 0.5, 0.9, 1.0)]
-    direct = exact_quantiles(df, specs, by="g")
-    bracket = exact_quantiles(df, specs, by="g", exact_max_rows=0)
-    for g in ("a", "b"):
-        arr = np.array([v for i, v in enumerate(vals) if v is not None and (("a" if i % 3 else "b") == g)])
-        for s in specs:
-            assert bracket[g][s.name] == pytest.approx(direct[g][s.name])
-            assert direct[g][s.name] == pytest.approx(np.quantile(arr, s.prob))
-
+    for accuracy in (100_000, 20):  # the coarse sketch needs wider brackets
+        got = exact_quantiles(df, specs, by="g", accuracy=accuracy)
+        for g in ("a", "b"):
+            arr = np.array([v for i, v in enumerate(vals) if v is not None and (("a" if i % 3 else "b") == g)])
+            for s in specs:
+                assert got[g][s.name] == pytest.approx(np.quantile(arr, s.prob))
+        assert set(got[None].values()) == {None}
+
+
+def test_histogram_bins_follow_their_edges(spark):
+    edges = [(i * 0.1) for i in range(31)]
+    df = spark.createDataFrame([(float(v),) for v in edges] + [(None,)], "m double")
+    rows = R.histograms(df, ["m"]).orderBy("bin").collect()
+    width = (edges[-1] - edges[0]) / 30
+    for r in rows:
+        low, high = edges[0] + (r.bin - 1) * width, edges[0] + r.bin * width
+        assert r["count"] == sum(low <= v < high or (r.bin == 30 and v >= high) for v in edges), r
+    assert sum(r["count"] for r in rows) == 31
 
 def test_global_positions_equal_row_number(spark):
     df = spark.range(0, 500).select((F.col("id") % 37).alias("v"), F.col("id").cast("string").alias("k"),

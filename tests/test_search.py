@@ -4,14 +4,14 @@ import os
 
 from pyspark.sql import functions as F
 
-from marquee.operators import similarity as S
 from marquee.plans import build, similarity
+from tests import term_join
 
 
 def test_blocked_similar_titles_equal_join_version(spark, data_dir):
     odd = os.path.join(data_dir, "odd")
     fast = similarity.similar_titles(spark, odd)
-    slow = S.similar_titles(similarity._seeds(spark, odd), build.catalog(spark, odd),
+    slow = term_join.similar_titles(similarity._seeds(spark, odd), build.catalog(spark, odd),
                             similarity.tfidf_vectors(spark, odd), 10)
     cols = ["request_id", "rank", "seed_title_id", "title_id"]
     assert fast.select(*cols).exceptAll(slow.select(*cols)).count() == 0
