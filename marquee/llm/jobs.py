@@ -67,8 +67,8 @@ def rated_documents(spark: SparkSession, base: str) -> DataFrame:
     """Expected grade of every document and whether it is good enough to keep, learned from the ``labels`` table."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
-    rated = docs.join(_table(spark, base, "labels").select("doc_id", grade.alias("grade")), "doc_id")
-    return quality.rate_documents(docs, quality.fit_quality(rated, grades=3), wanted=GOOD)
+    ratings = _table(spark, base, "labels").select("doc_id", grade.alias("grade"))
+    return quality.rate_documents(docs, quality.fit_quality(docs, ratings, grades=3), wanted=GOOD)
 
 
 def _held_out() -> Column:

@@ -91,10 +91,11 @@ def fit_ordinal(rows: list[tuple[int, np.ndarray]], grades: int, least_texts: in
     start = np.maximum.accumulate(np.log(share / (1 - share)) + 1e-3 * np.arange(grades - 1))
     if not len(kinds):
         return OrdinalModel(kinds, np.zeros(0), start)
-    row = np.repeat(np.arange(len(rows)), [len(f) for _, f in rows])
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(f) for _, f in rows])
     at = np.minimum(np.searchsorted(kinds, every), len(kinds) - 1)
     known = kinds[at] == every
-    row, at = row[known], at[known]
+    row, at = row[known], at[known].astype(np.int32)
+    del every, known
     # Parameters: weights, the first threshold, and the logarithms of the steps between thresholds.
     x = np.concatenate([np.zeros(len(kinds)), start[:1], np.log(np.maximum(np.diff(start), 1e-2))])
     m, v, cut = np.zeros_like(x), np.zeros_like(x), len(kinds)
@@ -115,19 +116,22 @@ def fit_ordinal(rows: list[tuple[int, np.ndarray]], grades: int, least_texts: in
     return OrdinalModel(kinds, x[:cut], x[cut] + np.concatenate([[0], np.cumsum(np.exp(x[cut + 1:]))]))
 
 
-def fit_quality(rated: DataFrame, grades: int, ratings_per_grade: int = 6000) -> OrdinalModel:
-    """Fit on a bounded sample of rows (doc_id, text, grade): about ``ratings_per_grade`` texts of each grade.
+def fit_quality(docs: DataFrame, ratings: DataFrame, grades: int, ratings_per_grade: int = 4000) -> OrdinalModel:
+    """Fit on a bounded sample of ``ratings`` (doc_id, grade): about ``ratings_per_grade`` of each grade.
 
-    Grades run from 0 to ``grades`` - 1; rows without a grade are left out, a null text counts as empty.
+    Grades run from 0 to ``grades`` - 1; other and null grades are left out, a null text counts as empty.
+    The sampled ids are broadcast to the documents, so only sampled texts leave their place.
     """
-    sample = bounded_sample(rated.where(F.col("grade").between(0, grades - 1)), "doc_id", "grade", ratings_per_grade)
+    rated = ratings.where(F.col("grade").between(0, grades - 1)).select("doc_id", F.col("grade").cast("int").alias("grade"))
+    sample = docs.select("doc_id", "text").join(
+        F.broadcast(bounded_sample(rated, "doc_id", "grade", ratings_per_grade)), "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             yield pa.record_batch({"grade": b.column(0), "features": pa.array(
                 [text_features(t).tobytes() for t in b.column(1).to_pylist()], pa.binary())})
 
-    rows = sample.select(F.col("grade").cast("int"), "text").mapInArrow(features, "grade int, features binary")
+    rows = sample.select("grade", "text").mapInArrow(features, "grade int, features binary")
     return fit_ordinal([(r.grade, np.frombuffer(r.features, np.uint32)) for r in staged(rows, "ratings").collect()], grades)
 
 
