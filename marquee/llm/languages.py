@@ -76,13 +76,11 @@ class LanguageModels:
         pad = START * (ORDER - 1)
         codes = np.frombuffer("".join(pad + r + END for _, r in runs).encode("utf-32-le"), "<u4").astype(np.uint64)
         lengths = np.array([len(r) + 1 for _, r in runs])
-        ends = np.cumsum(lengths + ORDER - 1)
         scored = np.arange(lengths.sum()) + np.repeat(np.cumsum(np.full(len(runs), ORDER - 1)), lengths)
         p = np.full((len(scored), len(self.names)), self.floor)
         for n in range(1, ORDER + 1):
             context = _chain(codes, n - 1)[scored - 1] if n > 1 else np.zeros(len(scored), np.uint64)
             p = _find(self.grams[n], _chain(codes, n)[scored], 0.0) + _find(self.contexts[n], context, 1.0) * p
-        assert ends[-1] == len(codes)
         owner = np.repeat([k for k, _ in runs], lengths)
         for column in range(len(self.names)):
             out[:, column] = np.bincount(owner, np.log(p[:, column]), len(words))

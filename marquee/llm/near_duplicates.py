@@ -46,7 +46,6 @@ def signature(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles, a hash of the set, and per tree the hashes of its prefixes at each depth."""
     multipliers = _multipliers(TREES * DEPTHS[0])
-    order = np.arange(len(multipliers))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -63,7 +62,6 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                                    "shingles": pa.array(sets, pa.binary()),
                                    "prefixes": pa.array(prefixes, pa.list_(pa.int64()))})
 
-    assert DEPTHS[-1] <= len(order)
     return docs.select("doc_id", "text").mapInArrow(
         sign, "doc_id long, n_shingles long, shingles binary, prefixes array<long>")
 

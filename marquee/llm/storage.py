@@ -29,7 +29,10 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 class StageFolder:
-    """Intermediate tables of one job, removed together once the result no longer needs them."""
+    """The intermediate tables of one job, together in a folder of their own.
+
+    They stay there, since the job's result is read from them later.
+    """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.path = spark, new_folder(spark, name)
@@ -39,11 +42,6 @@ class StageFolder:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def drop(self, name: str) -> None:
-        """Remove one table that :meth:`keep` wrote in this run."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
 
 def open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system of ``folder`` and its path there, for tasks that write or range-read binary files."""
