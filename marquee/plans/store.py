@@ -6,8 +6,8 @@ That cuts the lineage, so a lost executor re-reads a finished stage instead of
 recomputing the feeds, and every later query starts from a compact columnar
 table.
 
-Stages live in a folder named for the input folder and the state of the tables
-in it.  When new data lands, that state changes and the stages are built anew;
+Stages live in a folder named for the input folder, the state of the tables in
+it and that of the code.  When new data lands, that state changes and the stages are built anew;
 while it stays, a finished stage serves every later job, also one of another
 application that restarts after a stop.  A stage counts as finished once Spark
 has committed it (its ``_SUCCESS`` marker).
@@ -15,11 +15,13 @@ has committed it (its ``_SUCCESS`` marker).
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +80,13 @@ def input_state(spark: SparkSession, base: str) -> str:
     return _digest(repr(sorted(tables)))
 
 
+@functools.cache
+def _code_state() -> str:
+    """A short text that changes with the code of the jobs, so that no stage of older code is read."""
+    parts = [part for name in ("functions", "operators", "plans", "sources") for part in files("marquee").joinpath(name).iterdir()]
+    return _digest("".join(p.read_text(encoding="utf-8") for p in sorted(parts, key=str) if p.name.endswith(".py")))
+
+
 def table_root(spark: SparkSession, base: str) -> str:
     """The folder of tables that persist while the input of ``base`` changes."""
     return f"{work_root(spark)}/marquee-{__version__}/{_digest(_location(base))}"
@@ -85,7 +94,7 @@ def table_root(spark: SparkSession, base: str) -> str:
 
 def stage_root(spark: SparkSession, base: str) -> str:
     held = (_HELD.get() or {}).get(_location(base))
-    return held or f"{table_root(spark, base)}/input-{input_state(spark, base)}"
+    return held or f"{table_root(spark, base)}/{input_state(spark, base)}-{_code_state()}"
 
 
 @contextmanager
