@@ -32,7 +32,7 @@ class _Words(dict):
     """Per word: hashes of its lower-cased letters, of their start, and of its shape (case and outer marks)."""
 
     def __missing__(self, word: str) -> tuple[int, int, int]:
-        if len(self) >= 300_000:
+        if len(self) >= 120_000:
             self.clear()
         core = EDGES.sub("", word)
         case = "upper" if len(core) > 1 and core.isupper() else "title" if core[:1].isupper() else "plain"

@@ -11,7 +11,7 @@ MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.
 class WordHashes(dict):
     """Hashes of words, each computed once per worker; the table is emptied at ``most`` words."""
 
-    def __init__(self, most: int = 500_000, normal=None):
+    def __init__(self, most: int = 120_000, normal=None):
         super().__init__()
         self.most, self.normal = most, normal or (lambda word: word)
 

@@ -53,7 +53,7 @@ class TextEncoder:
     ``most_words`` bounds the memory of the word table (two generations of so many words).
     """
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_words: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
