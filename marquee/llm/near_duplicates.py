@@ -1,14 +1,14 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
-Every tree of the forest reads a document's signature in another order.
-Documents that share the first few values in some tree are neighbours there;
-where a region of a tree holds many of them, longer common prefixes decide.
-Candidates are confirmed on their full shingle sets.
+Every tree of the forest reads other values of a document's signature.
+Documents that share all of them in some tree are neighbours there, in one
+region.  Candidates are confirmed on their full shingle sets.
 
 Large groups never become all their pairs.  Equal sets are one node from the
 start.  Then each document is compared with one pivot of its regions, which
 joins almost every group, and only regions where separate groups remain are
-searched pair by pair, between those groups.
+searched on, between those groups: small ones pair by pair, crowded ones by an
+exact join on the rarest shingles of each set.
 """
 
 from __future__ import annotations
@@ -20,15 +20,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from marquee.llm.components import components
 from marquee.llm.shingles import shingle_set
 from marquee.llm.storage import StageFolder
 
 TREES = 20
-DEPTHS = (4, 8, 16)  # values of the common prefix; the next depth serves regions of more than CROWD documents
-CROWD = 64
+DEPTH = 4  # signature values that the documents of a region share
+CROWD = 64  # regions of more documents are searched by rare shingles
+SLOTS = 1 << 20  # of the table that counts shingles: 4 MB however many there are
 
 
 def _multipliers(count: int) -> np.ndarray:
@@ -44,26 +44,25 @@ def signature(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, a hash of the set, and per tree the hashes of its prefixes at each depth."""
-    multipliers = _multipliers(TREES * DEPTHS[0])
+    """doc_id, n_shingles, a hash of the set, and its region in each tree."""
+    multipliers = _multipliers(TREES * DEPTH)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sizes, sets, prefixes = [], [], []
+            sizes, sets, regions = [], [], []
             for text in b.column(1).to_pylist():
                 s = shingle_set(text, words)
                 sizes.append(len(s))
                 sets.append(xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
-                low = signature(s, multipliers)
-                trees = [np.roll(low, -DEPTHS[0] * t) for t in range(TREES)]
-                prefixes.append([xxhash.xxh3_64_intdigest(t[:d].tobytes(), seed=k) >> 1
-                                 for d in DEPTHS for k, t in enumerate(trees)] if len(s) else [])
+                trees = signature(s, multipliers).reshape(TREES, DEPTH)
+                regions.append([xxhash.xxh3_64_intdigest(v.tobytes(), seed=k) >> 1 for k, v in enumerate(trees)]
+                               if len(s) else [])
             yield pa.record_batch({"doc_id": b.column(0), "n_shingles": pa.array(sizes, pa.int64()),
                                    "shingles": pa.array(sets, pa.binary()),
-                                   "prefixes": pa.array(prefixes, pa.list_(pa.int64()))})
+                                   "regions": pa.array(regions, pa.list_(pa.int64()))})
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, shingles binary, prefixes array<long>")
+        sign, "doc_id long, n_shingles long, shingles binary, regions array<long>")
 
 
 def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -90,6 +89,38 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "_a", "_b").mapInArrow(confirm, "a long, b long")
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """shingle, node, size and rest for the rarest shingles of each set, so many that similar sets have one in common.
+
+    ``rest`` counts the set's shingles from this one on, in the order of all.
+    Slots of a table of fixed size measure how rare they are.  Any order gives
+    the same links; this one leaves few sets to a shingle.
+    """
+    slot = lambda s: (s & np.uint64(SLOTS - 1)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(SLOTS, np.int64)
+        for b in batches:
+            seen += np.bincount(slot(np.frombuffer(b"".join(b.column(0).to_pylist()), np.uint64)), minlength=SLOTS)
+        used = np.flatnonzero(seen)
+        yield pa.record_batch({"slot": used, "n": seen[used]})
+
+    counts = sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(
+        F.sum("n").alias("n")).toArrow()
+    common = np.zeros(SLOTS, np.uint32)
+    common[counts["slot"].to_numpy()] = np.minimum(counts["n"].to_numpy(), np.iinfo(np.uint32).max)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for node, s in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True):
+                s = np.frombuffer(s, np.uint64)
+                first = np.lexsort((s, common[slot(s)]))[:len(s) + 1 - -(-percent * len(s) // 100)]
+                yield pa.record_batch({"shingle": s[first].view(np.int64), "node": np.full(len(first), node),
+                                       "size": np.full(len(first), len(s)), "rest": len(s) - np.arange(len(first))})
+
+    return sets.select("doc_id", "shingles").mapInArrow(rarest, "shingle long, node long, size long, rest long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles are at least ``percent`` % alike (Jaccard).
 
@@ -104,21 +135,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     stages = StageFolder(docs.sparkSession, "near-duplicates")
     signed = stages.keep(_signatures(docs, words), "signed")
     classes = signed.where("shingles is not null").groupBy("shingles").agg(F.min("doc_id").alias("class"))
-    member = stages.keep(signed.drop("prefixes").join(classes, "shingles", "left").select(
+    member = stages.keep(signed.drop("regions").join(classes, "shingles", "left").select(
         "doc_id", "n_shingles", F.coalesce("class", "doc_id").alias("class")), "member")
     nodes = signed.where("n_shingles > 0").join(
         classes.withColumnRenamed("class", "doc_id"), ["shingles", "doc_id"], "left_semi")
 
-    def regions(rows: DataFrame, depth: int) -> DataFrame:
-        """Rows (node, size, tree, prefixes) with their region at a depth, where it holds more than one node."""
-        rows = rows.withColumn("region", F.element_at("prefixes", F.lit(depth + 1)))
-        shared = rows.groupBy("tree", "region").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot"))
-        return rows.join(shared.where("n > 1"), ["tree", "region"])
-
-    by_tree = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.explode(F.array(*[
-        F.struct(F.lit(t).alias("tree"), F.array(*[F.col("prefixes")[d * TREES + t] for d in range(len(DEPTHS))])
-                 .alias("prefixes")) for t in range(TREES)])).alias("t")).select("node", "size", "t.*")
-    near = stages.keep(regions(by_tree, 0), "regions-0")
+    by_tree = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"),
+                           F.posexplode("regions").alias("tree", "region"))
+    shared = by_tree.groupBy("tree", "region").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot"))
+    near = stages.keep(by_tree.join(shared.where("n > 1"), ["tree", "region"]), "regions")
     sets = stages.keep(_shingle_sets(docs.join(near.select(F.col("node").alias("doc_id")).distinct(), "doc_id",
                                                "left_semi"), words), "sets")
 
@@ -127,35 +152,49 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = stages.keep(_confirmed(tried, sets, percent), "pivot-links")
     groups = components(links)
 
-    def apart(rows: DataFrame) -> DataFrame:
-        """Regions that still hold separate groups."""
-        mixed = rows.groupBy("tree", "region").agg(F.min("group").alias("_low"), F.max("group").alias("_high"))
-        return rows.join(mixed.where("_low <> _high").select("tree", "region"), ["tree", "region"], "left_semi")
-
-    rest = apart(near.join(groups, "node", "left").select(
-        "node", "size", "tree", "prefixes", "region", "n", "pivot", F.coalesce("component", "node").alias("group")))
-    found = []
-    for depth in range(1, len(DEPTHS) + 1):
-        rest = stages.keep(rest, f"apart-{depth}")
-        few = rest.where(F.col("n") <= CROWD)
-        x, y = few.alias("x"), few.alias("y")
-        found.append(x.join(y, (F.col("x.tree") == F.col("y.tree")) & (F.col("x.region") == F.col("y.region"))
-                            & (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
-                            & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")))
-                     .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
-        crowded = rest.where(F.col("n") > CROWD)
-        if depth < len(DEPTHS):
-            rest = apart(regions(crowded.drop("region", "n", "pivot"), depth))
-    # Crowded regions with the longest prefixes hold nearly equal sets: neighbours in signature order suffice.
-    order = Window.partitionBy("tree", "region").orderBy("size", "node")
-    found.append(crowded.withColumn("a", F.lag("node").over(order)).where("a is not null")
-                 .select("a", F.col("node").alias("b")))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    pairs = stages.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-                        .join(tried, ["a", "b"], "left_anti"), "pairs")
-    groups = components(links.union(_confirmed(pairs, sets, percent)))
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+
+    def search(pairs: DataFrame, name: str) -> None:
+        """Confirm those of the pairs (a, b) that were not tried yet, and join their groups."""
+        nonlocal tried, links, groups
+        pairs = stages.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                            .join(tried, ["a", "b"], "left_anti"), name)
+        tried = tried.union(pairs)
+        links = links.union(stages.keep(_confirmed(pairs, sets, percent), f"{name}-links"))
+        groups = components(links)
+
+    # Regions that still hold separate groups.
+    rows = grouped(near)
+    mixed = rows.groupBy("tree", "region").agg(F.min("group").alias("_low"), F.max("group").alias("_high"))
+    apart = stages.keep(rows.join(mixed.where("_low <> _high").select("tree", "region"), ["tree", "region"],
+                                  "left_semi"), "apart")
+    few = apart.where(F.col("n") <= CROWD)
+    x, y = few.alias("x"), few.alias("y")
+    pairs = x.join(y, (F.col("x.tree") == F.col("y.tree")) & (F.col("x.region") == F.col("y.region"))
+                   & (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
+                   & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    search(pairs, "pairs")
+
+    crowded = apart.where(F.col("n") > CROWD).select(F.col("node").alias("doc_id")).distinct()
+    if not crowded.isEmpty():
+        rare = stages.keep(_rare_shingles(sets.join(crowded, "doc_id", "left_semi"), percent), "rare")
+        # What two sets share from their first common shingle on has to suffice for the similarity.
+        alike = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size"))
+        for name in ("rare-pivots", "rare-pairs"):
+            # The largest group of each shingle needs no comparison within itself: first one of its sets stands for it.
+            rows = stages.keep(grouped(rare), f"{name}-rows")
+            main = rows.groupBy("shingle", "group").agg(
+                F.count(F.lit(1)).alias("n"), F.min_by(F.struct("node", "size", "rest"), F.xxhash64("node", "shingle"))
+                .alias("pivot")).groupBy("shingle").agg(
+                F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "group", "pivot")).alias("main")).where(
+                "groups > 1").select("shingle", F.col("main.group").alias("main"), "main.pivot.*")
+            others = rows.join(main.select("shingle", "main"), "shingle").where("group <> main")
+            every = main.withColumnRenamed("main", "group") if name == "rare-pivots" else rows
+            search(others.alias("x").join(every.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
+                                          & (F.col("x.group") != F.col("y.group")) & alike)
+                   .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), name)
     return member.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

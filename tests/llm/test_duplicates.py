@@ -53,6 +53,25 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert N.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_large_families_of_edited_copies_equal_all_pairs(spark):
+    pick = random.Random(5)
+    words = [f"w{i}" for i in range(4000)]
+    texts = []
+    for edits in (3, 4):
+        base = pick.choices(words, k=300)
+        for _ in range(400):
+            text = list(base)
+            for at in pick.sample(range(300), edits):
+                text[at] = pick.choice(words)
+            texts.append(" ".join(text))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in N.near_duplicates(docs, words=5, percent=85).collect()}
+    sets = [set(shingle_set(t, 5).tolist()) for t in texts]
+    links = [(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets[:i])
+             if 100 * (both := len(x & y)) >= 85 * (len(x) + len(y) - both)]
+    assert got == groups(links, range(len(texts)))
+
+
 def removed(texts, size):
     seen, spans = set(), []
     for text in texts:
