@@ -36,6 +36,15 @@ PATTERNS = {
     "phone": r"\+\d(?:[ ()./-]{0,2}\d){7,14}|\(\d{3}\)[ -]?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4}",
 }
 PERSONAL = re.compile(r"(?<![\w.])(?:" + "|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()) + r")(?![\w@])")
+EACH = {k: re.compile(rf"(?:{p})(?![\w@])") for k, p in PATTERNS.items()}
+#: Card numbers in their usual groups, wherever they start.
+CARD = re.compile(r"(?<![\w.])(?=(\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{4,5}|\d{13,19})(?![\w@]))")
+#: Letters and digits of an IBAN by country.
+IBAN_LENGTHS = {country: int(n) for n, countries in (x.split(":") for x in (
+    "15:NO 16:BE 18:DK,FI,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
+    "23:AE,GI,IL,IQ,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:FR,GR,IT,MC,MR,SM "
+    "28:AL,AZ,BY,CY,DO,GT,HU,LB,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU 31:MT,SC 32:LC").split())
+    for country in countries.split(",")}
 HINT = re.compile(r"[\d@=:]|AKIA")
 
 
@@ -70,6 +79,11 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _is_card(text: str) -> bool:
+    digits = re.sub(r"\D", "", text)
+    return digits[-1] == check_digit(digits[:-1])
+
+
 def _refill(form: str, symbols: str) -> str:
     """``form`` with its letters and digits replaced in order."""
     fresh = iter(symbols)
@@ -89,11 +103,14 @@ class Pseudonyms:
     def _digits(self, digits: str, about: str) -> str:
         return str(self._number(int(digits), 10 ** len(digits), f"{about}{len(digits)}")).zfill(len(digits))
 
-    def _symbols(self, text: str, about: str) -> str:
-        """Permute letters and digits together, each within its class, keeping all else."""
+    def _symbols(self, text: str, about: str, hexadecimal: bool = True) -> str:
+        """Permute letters and digits together, each within its class, keeping all else.
+
+        Long texts of hexadecimal digits only are one class, unless that is ruled out.
+        """
         classes = [next((c for c in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if x in c), "")
                    for x in text]
-        if set(text) <= set(string.hexdigits.lower()) and len(text) >= 16:
+        if hexadecimal and set(text) <= set(string.hexdigits.lower()) and len(text) >= 16:
             classes = [string.hexdigits[:16]] * len(text)
         value, bound = 0, 1
         for x, c in zip(text, classes, strict=True):
@@ -123,7 +140,7 @@ class Pseudonyms:
         number = lambda s: int("".join(str(int(c, 36)) for c in s))
         if number(plain[4:] + plain[:4]) % 97 != 1:
             return None
-        account = self._symbols(plain[4:], plain[:2])
+        account = self._symbols(plain[4:], plain[:2], hexadecimal=False)
         return _refill(text, f"{plain[:2]}{98 - number(account + plain[:2] + '00') % 97:02d}{account}")
 
     def date(self, text: str) -> str | None:
@@ -148,9 +165,9 @@ class Pseudonyms:
         return _refill(text, self._digits(text.replace("-", ""), "social"))
 
     def card(self, text: str) -> str | None:
-        digits = re.sub(r"\D", "", text)
-        if digits[-1] != check_digit(digits[:-1]):
+        if not _is_card(text):
             return None
+        digits = re.sub(r"\D", "", text)
         body = self._digits(digits[:-1], "card")
         return _refill(text, body + check_digit(body))
 
@@ -166,15 +183,51 @@ class Pseudonyms:
         """The text with pseudonyms, and how many values were replaced."""
         if not text or not HINT.search(text):
             return text, 0
-        count = 0
-
-        def new(match: re.Match) -> str:
-            nonlocal count
-            fresh = self.replace(match.lastgroup, match.group())
-            count += fresh is not None
-            return match.group() if fresh is None else fresh
-
-        return PERSONAL.sub(new, text), count
+        out, count, done, at, failed = [], 0, 0, 0, 0
+        while match := PERSONAL.search(text, at):
+            start = match.start()
+            for kind, value in _candidates(text, start, start >= failed):
+                if (fresh := self.replace(kind, value)) is not None:
+                    out += text[done:start], fresh
+                    count, done = count + 1, start + len(value)
+                    break
+            else:
+                failed = max(failed, match.end())
+            at = max(done, start + 1)
+        return "".join(out) + text[done:], count
+
+
+def _candidates(text: str, start: int, whole: bool) -> Iterator[tuple[str, str]]:
+    """Kinds and values that may start at a place, the likeliest first.
+
+    A match can run on into the next word or number, so card numbers and IBANs
+    are also tried in their usual lengths.  ``whole`` allows card numbers in
+    groups of any size.
+    """
+    for kind, pattern in EACH.items():
+        if not (match := pattern.match(text, start)):
+            continue
+        value = match.group()
+        if kind == "iban":
+            ends = [k + 1 for k, c in enumerate(value) if c != " "]
+            length = IBAN_LENGTHS.get(value[:2], len(ends))
+            if length < len(ends) and value[ends[length - 1]] == " ":
+                yield kind, value[:ends[length - 1]]
+        if kind == "card":
+            usual = [m for m in CARD.finditer(text, start, match.end() + 20) if m.start() < match.end()
+                     and _is_card(m.group(1))]
+            if usual:
+                if usual[0].start() == start:
+                    yield kind, usual[0].group(1)
+                continue  # one that starts later has its turn there
+            groups = re.split("[ -]", value)
+            while sum(map(len, groups)) >= 13:
+                if whole or min(map(len, groups)) >= 3:
+                    yield kind, value[:sum(map(len, groups)) + len(groups) - 1]
+                whole = False
+                groups.pop()
+            continue
+        yield kind, value
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
@@ -182,6 +235,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     Null texts stay null; all other columns and repeated rows pass unchanged.
     Numbers that fail their check (Luhn, IBAN, calendar, octets) are ordinary text.
+    Beside other numbers, a card number is recognised in groups of three digits or more.
     """
     count = "n_replaced"
     while count in docs.columns:
