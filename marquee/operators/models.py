@@ -112,8 +112,10 @@ def fit_kmeans_many(df: DataFrame, cols: list[str], ks, restarts: int = RESTARTS
     """
     data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     share = min(1.0, 1.1 * sample_rows / max(1, data.count()))
-    picked = data.where(F.pmod(F.xxhash64(*cols), F.lit(1 << 30)) < int(share * (1 << 30)))
-    points = np.array(picked.orderBy(*cols).limit(sample_rows).collect(), float).reshape(-1, len(cols))
+    # Drawn and ordered by a hash of whole rows with their ids, so that a cut at the limit favours no values.
+    drawn = df.select(*data.columns, F.xxhash64(*df.columns).alias("_draw")).where(
+        F.pmod("_draw", F.lit(1 << 30)) < int(share * (1 << 30))).orderBy("_draw").limit(sample_rows)
+    points = np.array(drawn.select(*[F.col(c).cast("double") for c in cols]).collect(), float).reshape(-1, len(cols))
     if not len(points):
         return {k: (np.zeros((0, len(cols))), 0.0) for k in ks}
     rng, models = np.random.default_rng(seed), []

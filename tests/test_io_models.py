@@ -68,3 +68,9 @@ def test_kmeans_recovers_planted_clusters(spark):
     pairs = out.groupBy("truth").agg(F.count_distinct("c").alias("n")).collect()
     assert all(r["n"] == 1 for r in pairs)
     assert out.select("c").distinct().count() == 3
+
+
+def test_kmeans_starts_also_from_the_highest_values(spark):
+    x = F.when(F.col("id") < 4800, F.col("id") / 4800).when(F.col("id") < 4900, 100.0).otherwise(200.0)
+    df = spark.range(5000).select("id", x.alias("x"))
+    assert M.fit_kmeans_many(df, ["x"], [3], sample_rows=1000)[3][1] < 500
