@@ -2,9 +2,9 @@
 
 Word n-grams of the benchmark items are looked up in every document.  Those that
 are rare for their item join passages to it; phrases that the corpus uses much
-more often than the item's other n-grams do not.  The measure is the item's own,
-so an item that thousands of documents copy keeps its seeds.  Smith-Waterman alignment over words then scores each pair, so
-copies with changed, added or missing words count as well.
+more often than the item's other n-grams do so only together with another
+one, or where one is enough for a copy that counts.  Smith-Waterman alignment over
+words then scores each pair, so copies with changed, added or missing words count as well.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from marquee.llm.shingles import WordHashes, windows
 from marquee.llm.storage import StageFolder
 
 SEED_WORDS = 4
-COMMON = 8  # an n-gram in so many times more places than its item's median is a common phrase, not a seed
+COMMON = 8  # an n-gram in so many times more places than its item's median is a common phrase, no seed by itself
 SLOTS = 1 << 24  # of the bit table that screens documents: 2 MB however many items there are
 MARKS = re.compile(r"[\W_]+")
 
@@ -106,10 +106,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, least_share: float = 0
         passages, "doc_id long, first long, passage binary, seeds array<long>"), "passages")
     hits = found.select("doc_id", "first", F.explode("seeds").alias("seed"))
     places = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("places"))
-    seeds = items.select("item_id", F.explode("seeds").alias("seed")).distinct().join(places, "seed")
+    # A short item's copy can count with a single n-gram; longer ones share several.
+    single = F.col("n_words") * least_share <= SEED_WORDS if least_words > SEED_WORDS else F.lit(True)
+    seeds = items.select("item_id", single.alias("single"), F.explode("seeds").alias("seed")).distinct().join(
+        places, "seed")
     usual = seeds.groupBy("item_id").agg((COMMON * (1 + F.percentile_approx("places", 0.5))).alias("usual"))
-    rare = seeds.join(usual, "item_id").where("places <= usual").select("item_id", "seed")
-    pairs = hits.join(rare, "seed").select("doc_id", "first", "item_id").distinct()
+    seeds = seeds.join(usual, "item_id").select("item_id", "seed", F.expr("single or places <= usual").alias("enough"))
+    pairs = hits.join(seeds, "seed").groupBy("doc_id", "first", "item_id").agg(
+        F.max("enough").alias("enough"), F.count(F.lit(1)).alias("n")).where("enough or n > 1").select(
+        "doc_id", "first", "item_id")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
