@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marquee.llm.sampling import bounded_sample
 from marquee.llm.storage import staged
@@ -164,8 +165,9 @@ def entropies(texts: list[str | None], known: _Scores) -> np.ndarray:
 def fit_languages(labelled: DataFrame, documents_per_language: int = 3000, most_grams: int = 400_000) -> LanguageModels:
     """Fit on a bounded sample of rows (doc_id, text, lang): about ``documents_per_language`` texts each.
 
-    Of the sampled texts' n-grams the ``most_grams`` most frequent are kept, so
-    the models have a fixed size.  A fifth of the sample is not counted; it sets
+    Of the sampled texts' n-grams ``most_grams`` are kept, so the models have a
+    fixed size: the most frequent of each language, equally many of each as far
+    as it has them.  A fifth of the sample is not counted; it sets
     the entropy limit for accepting a text and the sharpness of the confidence.
     Rows with a null lang or text teach nothing; without any, there are no languages.
     """
@@ -191,8 +193,9 @@ def fit_languages(labelled: DataFrame, documents_per_language: int = 3000, most_
 
     grams = sample.where("not probe").select("text", "lang").mapInArrow(count, "lang string, gram string, n long")
     counts: dict[str, dict[str, int]] = defaultdict(dict)
-    for r in grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "gram").limit(
-            most_grams).toLocalIterator():
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    for r in grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("rank", rank).orderBy(
+            "rank", "lang").limit(most_grams).toLocalIterator():
         counts[r.lang][r.gram] = r.n
     models = build_models(counts)
 
