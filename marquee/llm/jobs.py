@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
+    alignment,
     contamination,
     languages,
     near_duplicates,
     packing,
+    periodic_runs,
+    prefix_counts,
     pseudonyms,
     quality,
     repeated_text,
@@ -34,6 +37,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_file() -> str:
+    """The piece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Pages written to ZIP-packaged web archives and read back, with each record's kind and payload digest."""
     folder = web_archives.write_archives(_table(spark, base, "pages"))
@@ -111,3 +119,38 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     length = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Tokens that fit in one training example.
+TOKEN_LIMIT = 4096
+
+
+def document_lengths(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and tokens of every whole document, and whether it is too long for one training example."""
+    counted = prefix_counts.count_prefixes(_table(spark, base, "documents"), piece_file())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def run_reports(docs: DataFrame) -> DataFrame:
+    """For every document: its number of repeating runs, the longest one, and checksums of all runs and of what is left.
+
+    Of equally long runs, the first is named, then the one with the smaller period.
+    """
+    found = periodic_runs.collapse_runs(docs)
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    lines = F.concat(F.array_join(F.transform("runs", line), "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("longest"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    return found.withColumn("run", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "run.start", "run.length", "run.period",
+        F.floor(1000 * F.col("run.length") / F.col("run.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def tokenizer_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """How two tokenizers cut every document: tokens, shared groups, links, and how usual the links are in the corpus."""
+    aligned = alignment.align_tokens(_table(spark, base, "documents"), tokenizer_file(), piece_file())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return alignment.count_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -133,7 +133,7 @@ def build_models(counts: dict[str, dict[str, int]]) -> LanguageModels:
 class _Scores(dict):
     """Rows of a score table for words met so far in a worker; emptied when it is full."""
 
-    def __init__(self, models: LanguageModels, most: int = 400_000):
+    def __init__(self, models: LanguageModels, most: int = 300_000):
         super().__init__()
         self.models, self.most = models, most
         self.table = np.zeros((0, len(models.names) + 1))
@@ -231,20 +231,41 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Scores(models)
         for b in batches:
-            h = entropies(b.column(1).to_pylist(), known)
-            h, letters = h[:, :-1], h[:, -1] > 0
-            if models.names:
-                best = h.argmin(axis=1)
-                low = h.min(axis=1)
-                share = 1 / np.exp(-models.sharpness * (h - low[:, None])).sum(axis=1)
-            else:
-                letters[:], best, low, share = False, np.zeros(len(h), int), np.zeros(len(h)), np.zeros(len(h))
+            best, score, low, letters, accepted = _judge(b.column(1).to_pylist(), known)
             yield pa.record_batch({
                 "doc_id": b.column(0),
                 "lang_pred": pa.array([models.names[k] if x else UNKNOWN for k, x in zip(best, letters, strict=True)],
                                       pa.string()),
-                "score": np.where(letters, share, 0.0), "cross_entropy": low,
-                "accepted": pa.array(letters & (low <= models.limit))})
+                "score": score, "cross_entropy": low, "accepted": pa.array(accepted)})
 
     return docs.select("doc_id", "text").mapInArrow(
         identify, "doc_id long, lang_pred string, score double, cross_entropy double, accepted boolean")
+
+
+def _judge(texts: list[str | None], known: _Scores) -> tuple[np.ndarray, ...]:
+    """Per text: the best language, its share, its entropy, and whether the text has letters and is accepted."""
+    models = known.models
+    h = entropies(texts, known)
+    h, letters = h[:, :-1], h[:, -1] > 0
+    if not models.names:
+        none = np.zeros(len(h))
+        return none.astype(int), none, none, none > 0, none > 0
+    low = h.min(axis=1)
+    share = 1 / np.exp(-models.sharpness * (h - low[:, None])).sum(axis=1)
+    return h.argmin(axis=1), np.where(letters, share, 0.0), low, letters, letters & (low <= models.limit)
+
+
+def keep_known_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """The rows, with all their columns, whose text :func:`identify_languages` accepts.
+
+    Texts are judged where they are read and do not move; rows that repeat a
+    doc_id and null doc_ids are judged like any other.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Scores(models)
+        for b in batches:
+            for first in range(0, b.num_rows, 1000):
+                part = b.slice(first, 1000)
+                yield part.filter(pa.array(_judge(part.column("text").to_pylist(), known)[-1]))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -48,6 +48,10 @@ IBAN_LENGTHS = {country: int(n) for n, countries in (x.split(":") for x in (
 HINT = re.compile(r"[\d@=:]|AKIA")
 
 
+#: Symbols permuted together; each half of their number is narrower than a round's 256 bits.
+STRETCH = 64
+
+
 class Feistel:
     """A keyed permutation of the whole numbers below any bound."""
 
@@ -112,6 +116,10 @@ class Pseudonyms:
                    for x in text]
         if hexadecimal and set(text) <= set(string.hexdigits.lower()) and len(text) >= 16:
             classes = [string.hexdigits[:16]] * len(text)
+        parts = range(0, len(text), STRETCH)
+        return "".join(self._stretch(text[k:k + STRETCH], classes[k:k + STRETCH], f"{about}{k or ''}") for k in parts)
+
+    def _stretch(self, text: str, classes: list[str], about: str) -> str:
         value, bound = 0, 1
         for x, c in zip(text, classes, strict=True):
             if c:

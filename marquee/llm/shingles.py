@@ -5,21 +5,16 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)  # odd 64-bit constants
+from marquee.llm.word_table import WordTable
 
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)  # odd 64-bit constants
 
-class WordHashes(dict):
-    """Hashes of words, each computed once per worker; the table is emptied at ``most`` words."""
 
-    def __init__(self, most: int = 120_000, normal=None):
-        super().__init__()
-        self.most, self.normal = most, normal or (lambda word: word)
+class WordHashes(WordTable):
+    """Hashes of words, each computed once per worker while there is room for it."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.most:
-            self.clear()
-        self[word] = h = xxhash.xxh3_64_intdigest(self.normal(word))
-        return h
+    def __init__(self, normal=None):
+        super().__init__(lambda word: xxhash.xxh3_64_intdigest(normal(word) if normal else word), 48 << 20)
 
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))

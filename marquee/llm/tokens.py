@@ -13,6 +13,8 @@ import os
 import re
 import struct
 
+from marquee.llm.word_table import WordTable
+
 END_MARKS = frozenset(".,;:!?")
 #: Longer runs of white space, or two at the end, form tokens across a cut.
 LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
@@ -29,38 +31,22 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Words(dict):
-    """Ids of words as bytes; a word that starts with a newline has no space before it."""
-
-    def __init__(self, encode, most: int):
-        super().__init__()
-        self.encode, self.most, self.older = encode, most, {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            ids = self.encode(word)
-        if len(self) >= self.most:
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
-
-
 class TextEncoder:
     """Encodes whole texts to little-endian unsigned 32-bit ids, as the tokenizer file does without special tokens.
 
-    ``most_words`` bounds the memory of the word table (two generations of so many words).
+    With ``plain``, the strings of special tokens inside texts are ordinary text.
     """
 
-    def __init__(self, path: str, most_words: int = 200_000):
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.letters = self.tokenizer.model, _byte_letters()
-        self.words = _Words(self._word, most_words)
-        self.added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = plain
+        # A word that starts with a newline has no space before it.
+        self.words = WordTable(self._word, 96 << 20)
+        self.added = [] if plain else [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.newline, self.marks = self._whole("\n"), {c: self._whole(c) for c in END_MARKS}
 
     def _whole(self, text: str) -> bytes:
@@ -93,6 +79,14 @@ class TextEncoder:
 
 
 @functools.cache
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, plain: bool = False) -> TextEncoder:
     """The encoder of this Python worker for a tokenizer file; its word table serves all of the worker's tasks."""
-    return TextEncoder(path)
+    return TextEncoder(path, plain)
+
+
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes that each id of a byte-level tokenizer file stands for."""
+    tokenizer, of_letter = encoder(path, True).tokenizer, {c: b for b, c in _byte_letters().items()}
+    added = tokenizer.get_added_tokens_decoder()
+    return [added[k].content.encode() if k in added else bytes(of_letter[c] for c in tokenizer.id_to_token(k) or "")
+            for k in range(tokenizer.get_vocab_size())]
