@@ -15,14 +15,13 @@ from marquee.llm.storage import staged
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; those without letters or unlike any language go."""
-    found = languages.identify_languages(docs, languages.fit_languages(docs))
-    return docs.join(found.where("accepted").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return languages.keep_known_languages(docs, languages.fit_languages(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near-duplicates; rows without a doc_id stay."""
+    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
