@@ -1,9 +1,12 @@
 """Blocked exact top-k search against the join-based exact search, on the odd tables."""
 
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import cosine, neighbours
 from marquee.plans import build, similarity
 from tests import term_join
 
@@ -35,3 +38,50 @@ def test_comparables_respect_scope_and_top_n(spark, data_dir):
     assert comps.join(blank, "query_id").count() == 0
     s = comps.agg(F.min("similarity_score"), F.max("topic_similarity")).first()
     assert s[0] >= 0 and s[1] <= 1
+
+
+def test_approximate_neighbours_have_exact_scores_and_high_recall(spark, data_dir):
+    odd = os.path.join(data_dir, "odd")
+    found, exact = similarity.approx_similar_titles(spark, odd), term_join.similar_titles(
+        similarity._seeds(spark, odd), build.catalog(spark, odd), similarity.tfidf_vectors(spark, odd), 100_000)
+    scores = found.join(exact.withColumnRenamed("similarity_score", "exact"), ["request_id", "title_id"])
+    assert scores.where(F.abs(F.col("similarity_score") - F.col("exact")) < 1e-9).count() == found.count() > 0
+    report = similarity.approx_similar_titles_recall(spark, odd)
+    assert report.count() == similarity._seeds(spark, odd).count()
+    assert report.agg(F.avg("recall")).first()[0] >= 0.9
+    assert report.where("found > exact_neighbours and exact_neighbours = 10 or candidates_scored < found").count() == 0
+
+
+def test_short_lists_choose_by_weight(spark):
+    rows = [("s", "a", 0.6), ("s", "b", 0.8), ("x", "a", 1.0), ("y", "b", 1.0), ("z", "a", 0.8), ("z", "b", 0.6), ("w", "c", 1.0)]
+    vectors = spark.createDataFrame(rows, "title_id string, term string, weight double")
+    seeds = spark.createDataFrame([("s",), ("w",), ("gone",)], "seed_title_id string")
+    found = neighbours.approximate_neighbours(vectors, seeds, k=2).collect()
+    assert sorted((r.seed_title_id, r.rank, r.title_id, r.similarity_score, r.candidates_scored) for r in found) == [
+        ("s", 1, "z", 0.96, 3), ("s", 2, "y", 0.8, 3)]
+
+
+def test_pruned_search_equals_scoring_every_pair(spark):
+    """Made-up titles with common and rare terms, ties, themes and titles without terms."""
+    pick = random.Random(5)
+    weights = lambda terms: {t: round(pick.random(), 2) / len(terms) for t in terms}
+    some = lambda: weights(sorted({*pick.sample(range(200), pick.randint(0, 6)), *pick.sample(range(200, 204), pick.randint(0, 3))}))
+    titles = [(f"t{i}", some() if i % 7 else {}, sorted(pick.sample(range(3), pick.randint(0, 2))), i + 1) for i in range(700)]
+    queries = [(j, some() if j % 5 else None, pick.sample(["a", "b", "c", "zz"], pick.randint(0, 3)), f"t{j}" if j % 2 else None)
+               for j in range(60)]
+    index, themes = {str(i): i for i in range(204)}, {"a": 0, "b": 1, "c": 2}
+    found = cosine.topk_cosine(
+        spark, spark.createDataFrame([(i, list(w), list(w.values()), t, tie) for i, w, t, tie in titles],
+                                     "title_id string, tids array<int>, tw array<double>, topics array<int>, _tie bigint"),
+        spark.createDataFrame([(j, {str(t): x for t, x in w.items()} if w is not None else None, t, x) for j, w, t, x in queries],
+                              "qid bigint, terms map<string,double>, topics array<string>, exclude string"),
+        index, 8, themes, 0.8, 0.2).collect()
+    got = {(r.qid, r["rank"]): (r.title_id, r.score) for r in found}
+    for j, w, own, left_out in queries:
+        scored = []
+        for title, terms, has, tie in titles:
+            text = round(sum(x * terms.get(t, 0) for t, x in (w or {}).items()), 12)
+            theme = len({themes.get(x) for x in own} & set(has)) / max(len(own), 1)
+            scored += [] if title == left_out else [(-round(0.8 * text + 0.2 * theme, 9), tie, title)]
+        for rank, (score, _, title) in enumerate(sorted(scored)[:8], 1):
+            assert got[j, rank] == (title, pytest.approx(-score)), (j, rank)
