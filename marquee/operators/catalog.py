@@ -28,6 +28,7 @@ PROTECTED_COLUMNS = [
 ]
 SPARSE_THRESHOLD = 0.92
 MAX_RUNTIME = 300.0
+RUNTIMES = ["runtime", "average_runtime"]
 
 CATALOG_COLUMNS = [
     "title_id", "source", "id", "content_type", "title", "original_title", "genre_names",
@@ -100,11 +101,15 @@ def normalize_language(df: DataFrame, aliases: DataFrame, col: str = "original_l
     return df.withColumn(out, language_name(F.col(col), alias_map_column(aliases)))
 
 
+def runtime_final(df: DataFrame, max_minutes: float = MAX_RUNTIME) -> Column:
+    """``runtime`` else ``average_runtime``, then NULL unless in (0, max]; absent columns count as NULL."""
+    rt = F.coalesce(*[F.col(c) for c in RUNTIMES if c in df.columns], F.lit(None).cast("double"))
+    return F.when((rt > 0) & (rt <= max_minutes), rt)
+
+
 def resolve_runtime(df: DataFrame, max_minutes: float = MAX_RUNTIME) -> DataFrame:
-    """``runtime`` else ``average_runtime``, then NULL unless in (0, max]; both inputs dropped."""
-    cols = [c for c in ("runtime", "average_runtime") if c in df.columns]
-    rt = F.coalesce(*[F.col(c) for c in cols]) if cols else F.lit(None).cast("double")
-    return df.withColumn("runtime_final", F.when((rt > 0) & (rt <= max_minutes), rt)).drop(*cols)
+    """Replace both runtimes by ``runtime_final``."""
+    return df.withColumn("runtime_final", runtime_final(df, max_minutes)).drop(*RUNTIMES)
 
 
 def split_compound_genres(c: Column) -> Column:

@@ -7,6 +7,7 @@ tagging is a narrow, code-generated projection over the catalog.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,6 +73,24 @@ def tag_topics(cat: DataFrame, lex: Lexicon) -> DataFrame:
     return df.withColumn("topic_diversity_score", total.cast("int"))
 
 
+def has_word(text: Column, keywords: list[str]) -> Column:
+    """Whether any keyword stands in ``text`` with no letter, mark, digit or underscore directly beside it."""
+    literal = "|".join(re.sub(r"(\W)", r"\\\1", kw) for kw in keywords if kw)
+    inside = r"[\p{L}\p{M}\p{N}_]"
+    return text.rlike(f"(?<!{inside})(?:{literal})(?!{inside})") if literal else F.lit(False)
+
+
+def whole_word_topics(cat: DataFrame, tagged: DataFrame, lex: Lexicon) -> DataFrame:
+    """Topics with a keyword as a whole word of the overview, the flagged topics without one, and the size of the first."""
+    low = F.lower(F.coalesce(F.col("overview"), F.lit("")))
+    words = F.array_compact(F.array(*[F.when(has_word(low, kws), F.lit(t)) for t, kws in lex.topics]).cast("array<string>"))
+    flags = F.array_compact(F.array(*[F.when(F.col(topic_column(t)) == 1, F.lit(t)) for t in lex.names]).cast("array<string>"))
+    found = cat.select("title_id", F.array_sort(words).alias("word_topics"))
+    return found.join(tagged.select("title_id", flags.alias("_flags")), "title_id").select(
+        "title_id", "word_topics", F.array_sort(F.array_except("_flags", "word_topics")).alias("lost_topics"),
+        F.size("word_topics").alias("topic_diversity_score"))
+
+
 def serving_columns(cat: DataFrame, lex: Lexicon) -> DataFrame:
     """Genre list, cleaned overview, title key, detected themes and similarity text per title."""
     genre_list = F.coalesce(split_trimmed(F.col("genre_names"), ","), F.array().cast("array<string>"))

@@ -153,7 +153,7 @@ def cross_source_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def drop_sparse_columns(spark: SparkSession, base: str) -> DataFrame:
     """NULL share of every merged column and whether the sparse-column rule drops it."""
     merged = cat.dedupe_titles(cat.union_sources(scored_listing(spark, base), scored_show(spark, base)))
-    return cat.null_shares(merged)
+    return cat.null_shares(merged.withColumn("runtime_final", cat.runtime_final(merged)))
 
 
 def catalog_columns(spark: SparkSession, base: str, *cols: str) -> DataFrame:

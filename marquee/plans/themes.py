@@ -9,6 +9,7 @@ from marquee.functions.text import is_blank, strip_ws
 from marquee.operators import reports as R
 from marquee.operators import similarity as S
 from marquee.operators import topics as T
+from marquee.operators.patterns import match_titles
 from marquee.operators.ranking import global_positions
 from marquee.operators.stats import group_values
 from marquee.plans.build import catalog
@@ -49,6 +50,11 @@ def tag_topics(spark: SparkSession, base: str) -> DataFrame:
     return tagged(spark, base)
 
 
+def whole_word_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Themes per title by whole words, and those that substring matching finds only inside other words."""
+    return T.whole_word_topics(catalog(spark, base), tagged(spark, base), lexicon(spark, base))
+
+
 def active_topics(spark: SparkSession, base: str) -> DataFrame:
     """Themes to display per title: set flags title-cased and sorted, else the detected themes."""
     return T.active_topics(tagged(spark, base), serving(spark, base), lexicon(spark, base))
@@ -213,3 +219,9 @@ def search_titles(spark: SparkSession, base: str) -> DataFrame:
     cand = post.join(probe.select("request_id", "_q", "gram"), "gram")
     hits = cand.join(cat, "title_id").where(F.col("_lt").contains(F.col("_q")))
     return hits.select("request_id", "title_id", "title")
+
+
+def search_titles_regex(spark: SparkSession, base: str, patterns: DataFrame) -> DataFrame:
+    """For each request (request_id and pattern), the catalog titles that match its regular expression, ignoring case."""
+    found = match_titles(catalog(spark, base), patterns)
+    return patterns.join(found, "pattern").select("request_id", "title_id", "title")

@@ -209,8 +209,12 @@ def ingest_listing_feed(pages: DataFrame, details: DataFrame, genre_lists: DataF
     """Raw listing table: one row per (content_type, id) that has a detail and a title."""
     entries = listing_entries(pages, copies=True)
     first = first_per_key(entries, ["content_type", "id"], ["page", "position", "request_id"])
-    cur = current_details(details)
-    cur = cur.select("content_type", "id", *[F.col(c).alias(f"d_{c}") for c in DETAIL_FIELDS])
+    return raw_listing(first, current_details(details), genre_lists)
+
+
+def raw_listing(first: DataFrame, current: DataFrame, genre_lists: DataFrame) -> DataFrame:
+    """The raw listing table from the first entry and the current detail of each (content_type, id)."""
+    cur = current.select("content_type", "id", *[F.col(c).alias(f"d_{c}") for c in DETAIL_FIELDS])
     joined = first.join(cur, ["content_type", "id"], "inner")
     gmap = genre_map_column(genre_dimension(genre_lists))
     flat = flatten_listing(joined, gmap).where(~is_blank(F.col("title")))
@@ -261,7 +265,11 @@ def flatten_show(elements: DataFrame) -> DataFrame:
 
 def ingest_show_feed(show_pages: DataFrame) -> DataFrame:
     """Raw show table: one row per show id with a name, HTML stripped from summaries."""
-    first = first_per_key(show_elements(show_pages, copies=True), ["id"], ["page", "position", "request_id"])
+    return raw_shows(first_per_key(show_elements(show_pages, copies=True), ["id"], ["page", "position", "request_id"]))
+
+
+def raw_shows(first: DataFrame) -> DataFrame:
+    """The raw show table from the first entry of each show."""
     flat = flatten_show(first).where(~is_blank(F.col("title")))
     return rank_by_page(flat).select(*RAW_SHOW_COLUMNS)
 

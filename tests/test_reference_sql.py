@@ -31,8 +31,6 @@ KEYS = {
 
 # Reports whose SQL means may differ from Spark's in the last bits (summation order).
 REPORT_KEYS = {
-    "content_type_overview": ["content_type"],
-    "genre_potential": ["genre"],
     "top_genres_by_volume": ["rank"],
     "top_value_titles": ["rank"],
     "yearly_top_titles": ["release_year", "rank"],
@@ -54,7 +52,6 @@ REPORT_KEYS = {
     "overview_comparables": ["query_id", "rank"],
     "top_hidden_gems": ["rank"],
     "top_tentpoles": ["rank"],
-    "segment_performance": ["marketing_segment"],
     "category_counts": ["dimension", "value"],
     "top_languages_by_metric": ["metric", "rank"],
     "annual_value_by_type": ["release_year"],

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marquee.operators import catalog as C
 from marquee.operators import reports as R
 from marquee.operators.ranking import global_positions
 from marquee.operators.stats import QuantileSpec, exact_quantiles
@@ -89,3 +90,30 @@ def test_filter_catalog_facets(spark):
     got = R.filter_catalog(df, "tv", "All", ["English", "Korean"], (2010, 2026))
     assert sorted(r["title_id"] for r in got.collect()) == ["a"]
     assert R.filter_catalog(df, [], None, "All", None).count() == 4
+
+
+def test_reports_of_a_small_catalog(spark):
+    """Made-up titles, with results worked out by hand."""
+    columns = ("content_type string, marketing_segment string, genre_names string, visibility_score double, engagement_score double, "
+               "audience_reception_score double, business_value_score double, hidden_gem int, tentpole_content int")
+    rows = [("movie", "A", "Drama, Crime", 10.0, 20.0, 30.0, 40.0, 1, 0), ("movie", "B", "Drama", 20.0, 40.0, None, 50.005, 0, 0),
+            ("movie", None, "", 60.0, 0.0, 60.0, 0.0, 0, 1), ("tv", "A", None, 1.0, 1.0, 1.0, None, 0, 0)]
+    cat = spark.createDataFrame(rows, columns)
+    types = {r[0]: tuple(r)[1:] for r in R.content_type_overview(cat).collect()}
+    assert types["movie"] == (3, 30.0, 20.0, 45.0, pytest.approx(30.0, abs=0.01), 33.33, 33.33)
+    assert types["tv"] == (1, 1.0, 1.0, 1.0, None, 0.0, 0.0)
+    segments = {r[0]: tuple(r)[1:] for r in R.segment_performance(cat).collect()}
+    assert set(segments) == {"A", "B"} and segments["A"] == (2, 5.5, 10.5, 15.5, 40.0)
+    genres = {r[0]: tuple(r)[1:] for r in R.genre_potential(cat, min_titles=2).collect()}
+    assert genres == {"Drama": (2, 15.0, 30.0, 30.0, pytest.approx(45.0, abs=0.01))}
+
+
+def test_sparse_columns_are_dropped_above_the_limit(spark):
+    cat = spark.range(100).select(
+        F.when(F.col("id") < 8, 1).alias("at_limit"), F.when(F.col("id") < 7, 1).alias("above"),
+        F.when(F.col("id") < 1, 1).alias("title"), F.when(F.col("id") < 5, 90.0).alias("runtime"),
+        F.when(F.col("id") > 97, 400.0).when(F.col("id") > 90, 30.0).otherwise(float("nan")).alias("average_runtime"))
+    cat = cat.withColumn("runtime_final", C.runtime_final(cat))
+    shares = {r.column_name: (r.null_share, r.dropped) for r in C.null_shares(cat).collect()}
+    assert shares == {"at_limit": (0.92, False), "above": (0.93, True), "title": (0.99, False), "runtime": (0.95, True),
+                      "average_runtime": (0.91, False), "runtime_final": (pytest.approx(0.88), False)}
