@@ -133,8 +133,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, que
     slots = max(1, candidates.count())
     sent = asked.select("dim", "query_block", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
                         F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
-    placed = candidates.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int")) \
-        .repartition(slots, "slot")
+    placed = candidates.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
+    # The queries' size is known only before they are copied to every slot, so Spark must not choose to broadcast them.
+    sent, placed = (x.repartition(slots, "dim", "slot") for x in (sent, placed))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, _Best] = {}
@@ -150,7 +151,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, que
         for best in held.values():
             yield best.rows()
 
-    tiles = placed.join(sent, ["dim", "slot"]).select("dim", "kind", "query_block", "query_ids", "queries", "ids", "vectors")
+    tiles = sent.hint("merge").join(placed, ["dim", "slot"]).select(
+        "dim", "kind", "query_block", "query_ids", "queries", "ids", "vectors")
     lists = tiles.mapInArrow(search, "query_id long, scores array<double>, ids array<long>")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
