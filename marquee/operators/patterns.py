@@ -59,6 +59,16 @@ def _title_grams(text: Column) -> Column:
                                        for n in range(1, GRAM + 1)]))
 
 
+def posted_texts(postings: DataFrame, probes: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``postings`` and ``probes`` with the same gram that meet ``condition``.
+
+    Only lists that are probed are moved, with their texts, so that a pair is
+    tested where it meets and no candidate is moved again.
+    """
+    probed = postings.join(F.broadcast(probes.select("gram").distinct()), "gram", "left_semi")
+    return probed.join(probes, (probed["gram"] == probes["gram"]) & condition).drop("gram")
+
+
 def match_titles(titles: DataFrame, patterns: DataFrame) -> DataFrame:
     """(pattern, title_id, title) for every title whose lower-cased text has a match of a pattern anywhere.
 
@@ -69,12 +79,11 @@ def match_titles(titles: DataFrame, patterns: DataFrame) -> DataFrame:
     patterns = patterns.select("pattern").where("pattern is not null").distinct().withColumn("grams", fixed_grams("pattern"))
     matches = lambda text, pattern: F.regexp_like(text, F.concat(F.lit("(?s)"), pattern))
 
-    postings = titles.select("title_id", F.explode(_title_grams(F.col("lower"))).alias("gram"))
+    postings = titles.select("*", F.explode(_title_grams(F.col("lower"))).alias("gram"))
     frequency = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("titles"))
     rarest = patterns.select("pattern", F.explode("grams").alias("gram")).join(frequency, "gram", "left").groupBy("pattern").agg(
         F.min(F.struct(F.coalesce("titles", F.lit(0)).alias("titles"), "gram")).alias("rarest"))
-    tried = rarest.select("pattern", "rarest.gram").join(postings, "gram").join(titles, "title_id").where(
-        matches(F.col("lower"), F.col("pattern")))
+    tried = posted_texts(postings, rarest.select("pattern", "rarest.gram"), matches(F.col("lower"), F.col("pattern")))
 
     free = patterns.where("size(grams) = 0").select("pattern")
     blocks = free.count() // PATTERNS_AT_ONCE + 1

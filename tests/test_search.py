@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import cosine, neighbours
-from marquee.plans import build, similarity
+from marquee.plans import build, similarity, themes
 from tests import term_join
 
 
@@ -85,3 +85,9 @@ def test_pruned_search_equals_scoring_every_pair(spark):
             scored += [] if title == left_out else [(-round(0.8 * text + 0.2 * theme, 9), tie, title)]
         for rank, (score, _, title) in enumerate(sorted(scored)[:8], 1):
             assert got[j, rank] == (title, pytest.approx(-score)), (j, rank)
+
+
+def test_title_search_moves_no_candidates(spark, data_dir):
+    """A title is compared where its letters meet a request's, without a further join by its id."""
+    found = themes.search_titles(spark, os.path.join(data_dir, "odd"))
+    assert "Join Inner, (title_id" not in found._jdf.queryExecution().optimizedPlan().toString()
