@@ -39,3 +39,11 @@ def test_themes_by_whole_words(spark):
             for r in T.whole_word_topics(cat, T.tag_topics(cat, lexicon_flags), lexicon).collect()}
     assert rows == {"0": (["war"], [], 1), "1": (["tech"], ["war"], 1), "2": ([], ["tech"], 0), "3": (["tech"], [], 1),
                     "4": ([], ["tech"], 0), "5": ([], [], 0), "6": (["tech", "war"], [], 2), "7": ([], ["tech"], 0)}
+
+
+def test_candidates_are_not_moved_to_fetch_their_titles(spark):
+    """A title is tried where its letters meet a pattern's, without a further join by its id."""
+    titles = spark.createDataFrame([("1", "Golden"), ("2", "Old gold")], "title_id string, title string")
+    found = match_titles(titles, spark.createDataFrame([("gold",)], "pattern string"))
+    assert found.count() == 2
+    assert not re.search(r"Join Inner, \(title_id", found._jdf.queryExecution().optimizedPlan().toString())
