@@ -91,3 +91,9 @@ def test_title_search_moves_no_candidates(spark, data_dir):
     """A title is compared where its letters meet a request's, without a further join by its id."""
     found = themes.search_titles(spark, os.path.join(data_dir, "odd"))
     assert "Join Inner, (title_id" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_copies_of_titles_grow_slower_than_queries():
+    """Titles are copied once per block of queries: a few times, also for a hundred thousand queries."""
+    assert cosine._blocks(200_000, cosine.QUERY_BLOCK) <= 8
+    assert cosine._blocks(3, cosine.QUERY_BLOCK) == cosine._blocks(0, cosine.QUERY_BLOCK) == 1
