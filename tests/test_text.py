@@ -94,3 +94,11 @@ def test_topic_matching(spark, lexicon):
 def test_topic_overlap_share(spark):
     df = spark.createDataFrame([(["a", "b"], "b, c, d")], "q array<string>, t string")
     assert df.select(T.overlap(F.col("q"), T.topic_set(F.col("t"))).alias("o")).first()["o"] == 0.5
+
+
+def test_queries_with_equal_themes_are_compared_once(spark):
+    queries = spark.createDataFrame([(1, ["a", "b"]), (2, ["b", "a", "a"]), (3, ["e"])], "query_id bigint, detected_topics array<string>")
+    titles = spark.createDataFrame([("b, c",), ("b, c",), ("a, b",), ("d",)], "detected_topics_text string")
+    found = T.topic_overlap(queries, titles)
+    assert sorted(map(tuple, found.collect())) == [(q, t, o, n) for q in (1, 2) for t, o, n in (("a, b", 1.0, 1), ("b, c", 0.5, 2))]
+    assert "Aggregate [query_id" not in found._jdf.queryExecution().optimizedPlan().toString()
