@@ -117,3 +117,10 @@ def test_sparse_columns_are_dropped_above_the_limit(spark):
     shares = {r.column_name: (r.null_share, r.dropped) for r in C.null_shares(cat).collect()}
     assert shares == {"at_limit": (0.92, False), "above": (0.93, True), "title": (0.99, False), "runtime": (0.95, True),
                       "average_runtime": (0.91, False), "runtime_final": (pytest.approx(0.88), False)}
+
+
+def test_numbered_rows_are_not_moved_again(spark):
+    """Positions within groups are added where the sorted rows already are."""
+    ranked = global_positions(spark.range(100).withColumn("g", F.col("id") % 2), [F.col("id")], "pos", partition="g")
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
