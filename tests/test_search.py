@@ -97,3 +97,9 @@ def test_copies_of_titles_grow_slower_than_queries():
     """Titles are copied once per block of queries: a few times, also for a hundred thousand queries."""
     assert cosine._blocks(200_000, cosine.QUERY_BLOCK) <= 8
     assert cosine._blocks(3, cosine.QUERY_BLOCK) == cosine._blocks(0, cosine.QUERY_BLOCK) == 1
+
+
+def test_few_rows_are_copied_to_compare_all_titles():
+    """Two million titles and a hundred thousand queries: the titles are copied twice, not once per sixth of the queries."""
+    queries, titles = cosine._grid(100_000, 2_000_000)
+    assert queries <= 2 and queries * 2_000_000 + titles * 100_000 < 8_000_000
