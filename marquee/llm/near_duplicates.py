@@ -29,6 +29,14 @@ TREES = 20
 DEPTH = 4  # signature values that the documents of a region share
 CROWD = 64  # regions of more documents are searched by rare shingles
 SLOTS = 1 << 20  # of the table that counts shingles: 4 MB however many there are
+PART_ROWS = 500  # whose texts or sets a task holds as Python objects at once
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, since a text or set takes several times its size while it is worked on."""
+    for b in batches:
+        for first in range(0, b.num_rows, PART_ROWS):
+            yield b.slice(first, PART_ROWS)
 
 
 def _multipliers(count: int) -> np.ndarray:
@@ -48,7 +56,7 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     multipliers = _multipliers(TREES * DEPTH)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in _parts(batches):
             sizes, sets, regions = [], [], []
             for text in b.column(1).to_pylist():
                 s = shingle_set(text, words)
@@ -67,7 +75,7 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
 
 def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in _parts(batches):
             yield pa.record_batch({"doc_id": b.column(0), "shingles": pa.array(
                 [shingle_set(t, words).tobytes() for t in b.column(1).to_pylist()], pa.binary())})
 
@@ -77,7 +85,7 @@ def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets reach the similarity, compared exactly in whole numbers."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in _parts(batches):
             keep = []
             for x, y in zip(b.column(2).to_pylist(), b.column(3).to_pylist(), strict=True):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -100,7 +108,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(SLOTS, np.int64)
-        for b in batches:
+        for b in _parts(batches):
             seen += np.bincount(slot(np.frombuffer(b"".join(b.column(0).to_pylist()), np.uint64)), minlength=SLOTS)
         used = np.flatnonzero(seen)
         yield pa.record_batch({"slot": used, "n": seen[used]})
@@ -111,7 +119,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     common[counts["slot"].to_numpy()] = np.minimum(counts["n"].to_numpy(), np.iinfo(np.uint32).max)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in _parts(batches):
             for node, s in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True):
                 s = np.frombuffer(s, np.uint64)
                 first = np.lexsort((s, common[slot(s)]))[:len(s) + 1 - -(-percent * len(s) // 100)]

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm import near_duplicates as N
@@ -53,6 +54,25 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert N.near_duplicates(docs.where("false")).count() == 0
 
 
+class Rows:
+    """Stands in for a table, to call the function that a task would run over its batches."""
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, function, schema):
+        return function
+
+
+@pytest.mark.parametrize("step", [N._signatures, N._shingle_sets])
+def test_large_batches_are_worked_on_in_small_parts(step):
+    texts = [f"text number {i} of many" for i in range(2 * N.PART_ROWS + 7)]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": texts})
+    got = list(step(Rows(), 3)(iter([batch, batch.slice(0, 0)])))
+    assert max(b.num_rows for b in got) == N.PART_ROWS
+    assert [i for b in got for i in b.column(0).to_pylist()] == list(range(len(texts)))
+
+
 def test_large_families_of_edited_copies_equal_all_pairs(spark):
     pick = random.Random(5)
     words = [f"w{i}" for i in range(4000)]
